@@ -28,15 +28,16 @@ def detected_at_literal(detected_at: _dt.datetime | None) -> Column:
     return F.lit(when).cast("timestamp")
 
 
-def _as_alert(df: DataFrame, present: dict[str, Column]) -> DataFrame:
+def _as_alert(df: DataFrame, present: dict[str, Column], extra: tuple[str, ...] = ()) -> DataFrame:
+    """Project to the alert layout; ``extra`` input columns are carried after it."""
     cols = []
     for name in ALERT_COLUMNS:
         expr = present.get(name, F.lit(None))
         cols.append(expr.cast(_TYPES[name]).alias(name))
-    return df.select(*cols)
+    return df.select(*cols, *extra)
 
 
-def high_value_alerts(rows: DataFrame, batch_id: Column, detected_at: Column) -> DataFrame:
+def high_value_alerts(rows: DataFrame, batch_id: Column, detected_at: Column, extra: tuple[str, ...] = ()) -> DataFrame:
     """High-value withdrawals (wire fields and eventTime) as alert rows.
 
     The key time is the event's own text and the key ends in the transaction id.
@@ -59,6 +60,7 @@ def high_value_alerts(rows: DataFrame, batch_id: Column, detected_at: Column) ->
             "pinStatus": F.col("pinStatus"),
             "amount": F.col("amount"),
         },
+        extra,
     )
 
 
@@ -75,22 +77,22 @@ def _window_common(reason: str, batch_id: Column, detected_at: Column) -> dict[s
     }
 
 
-def multiple_withdrawals_alerts(rows: DataFrame, batch_id: Column, detected_at: Column) -> DataFrame:
+def multiple_withdrawals_alerts(rows: DataFrame, batch_id: Column, detected_at: Column, extra: tuple[str, ...] = ()) -> DataFrame:
     fields = _window_common(MULTIPLE_WITHDRAWALS, batch_id, detected_at)
     fields.update(withdrawalCount=F.col("withdrawalCount"), totalAmount=F.col("totalAmount"))
-    return _as_alert(rows, fields)
+    return _as_alert(rows, fields, extra)
 
 
-def multiple_cities_alerts(rows: DataFrame, batch_id: Column, detected_at: Column) -> DataFrame:
+def multiple_cities_alerts(rows: DataFrame, batch_id: Column, detected_at: Column, extra: tuple[str, ...] = ()) -> DataFrame:
     fields = _window_common(MULTIPLE_CITIES, batch_id, detected_at)
     fields.update(cityCount=F.col("cityCount"), cities=F.array_sort(F.col("cities")))
-    return _as_alert(rows, fields)
+    return _as_alert(rows, fields, extra)
 
 
-def repeated_failed_pin_alerts(rows: DataFrame, batch_id: Column, detected_at: Column) -> DataFrame:
+def repeated_failed_pin_alerts(rows: DataFrame, batch_id: Column, detected_at: Column, extra: tuple[str, ...] = ()) -> DataFrame:
     fields = _window_common(REPEATED_FAILED_PIN, batch_id, detected_at)
     fields.update(failedPinAttempts=F.col("failedPinAttempts"))
-    return _as_alert(rows, fields)
+    return _as_alert(rows, fields, extra)
 
 
 def windowed_hit_alerts(hits: DataFrame, batch_id: Column, detected_at: Column) -> DataFrame:
@@ -128,10 +130,10 @@ def windowed_hit_alerts(hits: DataFrame, batch_id: Column, detected_at: Column)
     )
 
 
-def collapse_by_row_key(alerts: DataFrame) -> DataFrame:
+def collapse_by_row_key(alerts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per rowKey.  Rows sharing a key are copies of one alert; the
     greatest row (compared field by field) is kept so the choice is deterministic."""
-    others = [c for c in ALERT_COLUMNS if c != "rowKey"]
+    others = [c for c in ALERT_COLUMNS if c != "rowKey"] + list(extra)
     return (
         alerts.groupBy("rowKey")
         .agg(F.max(F.struct(*others)).alias("_a"))

@@ -87,18 +87,23 @@ def rejection_problem(payload_text: Column) -> Column:
     )
 
 
-def rejected_message_report(topic_export: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Records that validation drops, counted by their first problem."""
+def classify_records(topic_export: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Every record with its parsed fields, eventTime and ``problem`` (null when valid)."""
     text = decode_utf8(F.col(payload_col))
     parsed = topic_export.select(
-        text.alias("_text"), F.inline(F.array(parse_payload(text)))
+        "*", text.alias("_text"), F.inline(F.array(parse_payload(text)))
     ).withColumn("eventTime", parse_event_time(F.col("timestamp")))
     problem = rejection_problem(F.col("_text"))
     for name in TXN_FIELDS:
         problem = problem.when(F.col(name).isNull(), F.lit("missing_" + name))
     problem = problem.when(F.col("eventTime").isNull(), F.lit("bad_timestamp"))
+    return parsed.withColumn("problem", problem).drop("_text")
+
+
+def rejected_message_report(topic_export: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Records that validation drops, counted by their first problem."""
     return (
-        parsed.select(problem.alias("problem"))
+        classify_records(topic_export.select(payload_col), payload_col)
         .where(F.col("problem").isNotNull())
         .groupBy("problem")
         .agg(F.count(F.lit(1)).alias("records"))

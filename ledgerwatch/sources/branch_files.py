@@ -23,29 +23,29 @@ def read_branch_lines(spark, path: str) -> DataFrame:
     return spark.read.schema(BRANCH_LINES_SCHEMA).parquet(path)
 
 
+def header_fields(line):
+    """Column names of a header line: byte-order mark and carriage return removed."""
+    return csv_fields(strip_bom(strip_line_end(line)))
+
+
 def _headers(lines: DataFrame) -> DataFrame:
-    header = lines.where(F.col("line_no") == 1).select(
-        "file_name", csv_fields(strip_bom(strip_line_end(F.col("line")))).alias("header")
-    )
-    return header
+    return lines.where(F.col("line_no") == 1).select("file_name", header_fields(F.col("line")).alias("header"))
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (line_no > 1, not blank) with their fields matched to header names.
+def _body(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_no") > 1).where(strip_line_end(F.col("line")) != "")
+
+
+def _match_to_header(rows: DataFrame) -> DataFrame:
+    """Rows with file_name, line_no, line and header: fields matched to header names.
 
-    Columns: sourceFile, lineNo, line, fieldCount, headerCount, the eight wire
-    fields as text (empty text stays empty here) and hasPin.
+    Columns: sourceFile, lineNo, line, fieldCount, headerCount, hasPin and the
+    eight wire fields as raw text (``raw_<name>``; empty text stays empty).
     """
-    body = lines.where(F.col("line_no") > 1).select(
-        "file_name", "line_no", "line", strip_line_end(F.col("line")).alias("text")
-    ).where(F.col("text") != "")
-    joined = body.join(_headers(lines), "file_name", "left")
-    fields = csv_fields(F.col("text"))
-    by_name = F.map_from_arrays(
-        F.slice(F.col("header"), 1, F.least(F.size("header"), F.size("fields"))),
-        F.slice(F.col("fields"), 1, F.least(F.size("header"), F.size("fields"))),
-    )
-    out = joined.withColumn("fields", fields).withColumn("byName", by_name)
+    fields = csv_fields(strip_line_end(F.col("line")))
+    common = F.least(F.size("header"), F.size("fields"))
+    by_name = F.map_from_arrays(F.slice(F.col("header"), 1, common), F.slice(F.col("fields"), 1, common))
+    out = rows.withColumn("fields", fields).withColumn("byName", by_name)
     return out.select(
         F.col("file_name").alias("sourceFile"),
         F.col("line_no").alias("lineNo"),
@@ -57,6 +57,28 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Data lines of the line table (line_no > 1, not blank), each joined to its file's header."""
+    return _match_to_header(_body(lines).join(_headers(lines), "file_name", "left"))
+
+
+def lines_of_files(files: DataFrame) -> DataFrame:
+    """Whole files (file_name, content) as data lines carrying their file's header.
+
+    No join is needed: the header is the first line of the same file row.  One
+    final newline ends the last line rather than starting an empty one.
+    """
+    text = F.regexp_replace(F.col("content"), "\n$", "")
+    split = files.select("file_name", F.split(text, "\n", -1).alias("_lines"))
+    with_header = split.select("file_name", header_fields(F.col("_lines")[0]).alias("header"), F.posexplode("_lines").alias("_pos", "line"))
+    rows = with_header.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line", "header")
+    return rows.where(F.col("line_no") > 1).where(strip_line_end(F.col("line")) != "")
+
+
+def parsed_file_lines(files: DataFrame) -> DataFrame:
+    return _match_to_header(lines_of_files(files))
+
+
 def _typed(df: DataFrame) -> DataFrame:
     cols = {}
     for name in TXN_FIELDS:
@@ -85,10 +107,14 @@ def _problem(df: DataFrame):
     )
 
 
+def valid_from_parsed(parsed: DataFrame) -> DataFrame:
+    typed = _typed(parsed)
+    return typed.where(_problem(typed).isNull()).select("sourceFile", "lineNo", *VALID_TXN_COLUMNS)
+
+
 def branch_transactions(lines: DataFrame) -> DataFrame:
     """Valid transactions from branch files, PIN status defaulted to SUCCESS where the file has no such column."""
-    typed = _typed(parsed_lines(lines))
-    return typed.where(_problem(typed).isNull()).select("sourceFile", "lineNo", *VALID_TXN_COLUMNS)
+    return valid_from_parsed(parsed_lines(lines))
 
 
 def branch_rejects(lines: DataFrame) -> DataFrame:
