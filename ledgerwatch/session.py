@@ -30,7 +30,8 @@ RUNTIME_SETTINGS = {
 def build_session(master: str = "local[*]", app_name: str = "ledgerwatch", **conf: str) -> SparkSession:
     """Create or reuse a session with the settings the jobs expect."""
     builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false"))
+               .config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
+               .config("spark.driver.memory", conf.pop("spark.driver.memory", "6g")))
     for key, value in {**RUNTIME_SETTINGS, **conf}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
