@@ -21,9 +21,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}"
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input that arrives in fewer splits than the cluster has cores.
+
+    Parsing JSON payloads is CPU-bound; a table stored as a single row group
+    would otherwise be parsed by one task.  Large inputs have many splits
+    already and are left as they are, so this never adds a shuffle at scale.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def topic(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
-    return read_topic_export(spark, table_path(data_dir, TOPIC_TABLE))
+    return spread_small_input(read_topic_export(spark, table_path(data_dir, TOPIC_TABLE)))
 
 
 def branch_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,16 +50,18 @@ def prepare(spark: SparkSession) -> SparkSession:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for job output, from ``spark.checkpoint.dir``.
 
-    On a cluster the setting names shared storage.  Where it is unset (a
-    developer machine or a test), a fresh local folder is made and recorded in
-    the session, so later calls in the same session agree.
+    On a cluster the setting must name shared storage; a job refuses to fall
+    back to a machine-local folder there.  In local mode (a developer machine
+    or a test) an unset setting is filled with a fresh temporary folder,
+    recorded in the session so later calls agree.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
-        jsc = spark.sparkContext._jsc
-        current = jsc.sc().getCheckpointDir()
+        current = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = current.get() if current.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="ledgerwatch-")
         spark.conf.set(CHECKPOINT_DIR_KEY, root)
     if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():

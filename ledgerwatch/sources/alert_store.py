@@ -20,7 +20,7 @@ from ..config import ALL_REASONS, HIGH_VALUE, UNKNOWN
 from ..functions.timestamps import parse_instant, parse_stored_time
 from ..schema import ALERT_CELLS_SCHEMA, ALERT_COLUMNS, ALL_CELLS, COMMON_CELLS, HIGH_VALUE_CELLS
 
-POINTER_FILE = "_CURRENT"
+POINTER_FILE = "_manifest"
 
 _LONG_FIELDS = ("batchId", "withdrawalCount", "cityCount", "failedPinAttempts")
 _DOUBLE_FIELDS = ("amount", "totalAmount")
@@ -128,7 +128,7 @@ def stored_alert_problems(current: DataFrame) -> DataFrame:
     """Alerts missing required cells or holding values that do not parse.
 
     Input: the current cells.  One aggregate per row key gathers the fields
-    needed to judge it; the problems are then listed per row key.
+    needed to check it; the problems are then listed per row key.
     """
     wide = current.groupBy("row_key").agg(
         *[
@@ -219,15 +219,17 @@ def current_view(cells: DataFrame) -> DataFrame:
 
 
 class CellStore:
-    """A versioned cell store: data folders listed in a manifest file.
-
-    ``<root>/_CURRENT`` lists the folders that hold the store's cells, one per
-    line (absolute paths, so an existing export can be adopted in place without
-    copying).  ``append`` writes new cell versions to a fresh folder and adds
-    it to the manifest: an upsert by key in which older versions stay readable.
-    ``rewrite`` writes one new folder and replaces the manifest.  The manifest
-    is replaced by writing a temporary file and renaming it, so a reader sees
-    either the old or the new set of folders, never a half-written one.
+    """A versioned cell store: data folders listed in a manifest.
+
+    Manifests are immutable files ``<root>/_manifest-<n>``; the one with the
+    greatest number is current and lists the folders that hold the store's
+    cells, one per line (absolute paths, so an existing export can be adopted
+    in place without copying).  ``append`` writes new cell versions to a fresh
+    folder and publishes a manifest that adds it: an upsert by key in which
+    older versions stay readable.  ``rewrite`` writes one new folder and
+    publishes a manifest naming only it.  A manifest appears through a single
+    rename of a finished file, so a reader or a crashed writer never leaves a
+    half-written store; two writers racing for one number cannot both win.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -237,13 +239,21 @@ class CellStore:
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _manifest(self):
-        return self._path(f"{self.root}/{POINTER_FILE}")
+    def _manifests(self) -> list[tuple[int, str]]:
+        if not self._fs.exists(self._path(self.root)):
+            return []
+        found = []
+        for status in self._fs.listStatus(self._path(self.root)):
+            name = status.getPath().getName()
+            if name.startswith(POINTER_FILE + "-"):
+                found.append((int(name[len(POINTER_FILE) + 1:]), name))
+        return sorted(found)
 
     def folders(self) -> list[str]:
-        if not self._fs.exists(self._manifest()):
+        manifests = self._manifests()
+        if not manifests:
             return []
-        stream = self._fs.open(self._manifest())
+        stream = self._fs.open(self._path(f"{self.root}/{manifests[-1][1]}"))
         try:
             io = self.spark._jvm.java.io
             reader = io.BufferedReader(io.InputStreamReader(stream, "UTF-8"))
@@ -258,18 +268,18 @@ class CellStore:
         return lines
 
     def _switch_to(self, folders: list[str]) -> None:
+        manifests = self._manifests()
+        number = manifests[-1][0] + 1 if manifests else 1
         tmp = self._path(f"{self.root}/.{POINTER_FILE}.{uuid.uuid4().hex}")
         out = self._fs.create(tmp, True)
         try:
             out.write(bytearray("\n".join(folders).encode("utf-8")))
         finally:
             out.close()
-        # Not every file system's rename replaces an existing file, so the old
-        # manifest is removed first; a reader that finds none retries.
-        if self._fs.exists(self._manifest()):
-            self._fs.delete(self._manifest(), False)
-        if not self._fs.rename(tmp, self._manifest()):
-            raise OSError(f"could not switch the manifest of {self.root}")
+        target = self._path(f"{self.root}/{POINTER_FILE}-{number:012d}")
+        if self._fs.exists(target) or not self._fs.rename(tmp, target):
+            self._fs.delete(tmp, False)
+            raise OSError(f"another writer changed {self.root}; retry")
 
     def adopt(self, folder: str) -> None:
         """Start the store from an existing folder of cells, read in place."""

@@ -8,9 +8,9 @@ whose running measure crosses the threshold, and the sink keeps each emission
 under its own row key, building the alert history.
 
 Micro-batches without new data are switched off for the windowed queries:
-with them, Spark would judge the next data batch's late rows by a watermark
+with them, Spark would assess the next data batch's late rows against a watermark
 one batch newer, and whether such a batch runs depends on timing.  Without
-them, a batch's rows are always judged by the watermark the previous data
+them, a batch's rows are always assessed against the watermark the previous data
 batch established, and state is evicted in the next data batch instead.
 """
 

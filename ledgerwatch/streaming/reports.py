@@ -113,7 +113,7 @@ def _qualifies(reason: str):
 def batch_watermarks(segments: DataFrame, valid: DataFrame, reasons=WINDOWED_REASONS,
                      rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Per rule and batch (arrival segment, ascending): the watermark the rule's
-    stream holds at that batch, and the one it judges the batch's late rows by.
+    stream holds at that batch, and the one its late rows are assessed against.
 
     ``segments`` lists every batch's segment (one row each); ``valid`` holds
     validated rows with ``batchSegment``.
