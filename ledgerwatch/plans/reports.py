@@ -22,3 +22,10 @@ def key_payload_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_partition_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.account_partition_spread(tables.valid(spark, data_dir, "kafka_partition"))
+
+
+def branch_file_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Branch data lines delivered twice (repeated lines, resent files), for the branch team."""
+    from ..sources.branch_files import branch_duplicate_lines
+
+    return branch_duplicate_lines(tables.branch_lines(spark, data_dir))

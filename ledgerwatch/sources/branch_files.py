@@ -123,3 +123,37 @@ def branch_rejects(lines: DataFrame) -> DataFrame:
     return typed.select("sourceFile", "lineNo", "line", _problem(typed).alias("problem")).where(
         F.col("problem").isNotNull()
     )
+
+
+def branch_duplicate_lines(lines: DataFrame) -> DataFrame:
+    """Data lines delivered twice: a line repeated under the next line number, and
+    lines of a file delivered again as ``..._resend.csv`` that equal the original's.
+
+    Columns: sourceFile, lineNo, kind ('repeated_line' or 'resent_line'),
+    originalFile, originalLineNo.  Both checks are equi-joins on (file, line
+    number, text), so no file is gathered into one task.
+    """
+    body = _body(lines).select("file_name", "line_no", strip_line_end(F.col("line")).alias("text"))
+    previous = body.select(
+        F.col("file_name").alias("p_file"), (F.col("line_no") + 1).alias("p_next"), F.col("text").alias("p_text"),
+        F.col("line_no").alias("p_line"),
+    )
+    repeated = body.join(
+        previous,
+        (body.file_name == previous.p_file) & (body.line_no == previous.p_next) & (body.text == previous.p_text),
+    ).select(
+        F.col("file_name").alias("sourceFile"), F.col("line_no").alias("lineNo"), F.lit("repeated_line").alias("kind"),
+        F.col("p_file").alias("originalFile"), F.col("p_line").alias("originalLineNo"),
+    )
+    resent = body.where(F.col("file_name").endswith("_resend.csv")).withColumn(
+        "orig", F.regexp_replace("file_name", "_resend\\.csv$", ".csv")
+    )
+    originals = body.select(F.col("file_name").alias("o_file"), F.col("line_no").alias("o_line"), F.col("text").alias("o_text"))
+    again = resent.join(
+        originals,
+        (resent.orig == originals.o_file) & (resent.line_no == originals.o_line) & (resent.text == originals.o_text),
+    ).select(
+        F.col("file_name").alias("sourceFile"), F.col("line_no").alias("lineNo"), F.lit("resent_line").alias("kind"),
+        F.col("o_file").alias("originalFile"), F.col("o_line").alias("originalLineNo"),
+    )
+    return repeated.unionByName(again)

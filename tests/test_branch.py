@@ -55,3 +55,17 @@ def test_whole_files_parse_like_lines(spark):
     a = sorted(map(tuple, valid_from_parsed(parsed_file_lines(whole)).collect()))
     b = sorted(map(tuple, branch_transactions(lines).collect()))
     assert a == b
+
+
+def test_duplicate_lines(spark):
+    from ledgerwatch.sources.branch_files import branch_duplicate_lines
+
+    # Made-up files: one repeated line, and a resent copy of a file.
+    header = HEADER7
+    a = [header, "BT1,A,C,WITHDRAWAL,5,2026-03-02T10:00:00,Pune", "BT1,A,C,WITHDRAWAL,5,2026-03-02T10:00:00,Pune",
+         "BT2,A,C,WITHDRAWAL,6,2026-03-02T10:00:00,Pune"]
+    rows = [("branch-BR1-2026-03-02-0000001.csv", i + 1, x) for i, x in enumerate(a)]
+    rows += [("branch-BR1-2026-03-02-0000001_resend.csv", i + 1, x) for i, x in enumerate(a[:2])]
+    lines = spark.createDataFrame(rows, BRANCH_LINES_SCHEMA)
+    got = sorted((r["sourceFile"][-11:], r["lineNo"], r["kind"], r["originalLineNo"]) for r in branch_duplicate_lines(lines).collect())
+    assert got == [("0000001.csv", 3, "repeated_line", 2), ("1_resend.csv"[-11:], 2, "resent_line", 2)]
