@@ -17,6 +17,7 @@ batch established, and state is evicted in the next data batch instead.
 from __future__ import annotations
 
 import datetime as _dt
+import threading
 from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 
@@ -128,20 +129,28 @@ def shape_windowed(reason: str) -> Callable[[DataFrame, int, _dt.datetime], Data
     return _shape
 
 
+_START_LOCK = threading.Lock()
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: dict[str, str]):
-    """Apply settings while a query starts; a started query keeps its own copy."""
-    previous = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        yield
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    """Apply settings while a query starts; a started query keeps its own copy.
+
+    Starts are serialised so queries started from several threads restore the
+    session's own values, not each other's.
+    """
+    with _START_LOCK:
+        previous = {k: spark.conf.get(k, None) for k in settings}
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        try:
+            yield
+        finally:
+            for k, v in previous.items():
+                if v is None:
+                    spark.conf.unset(k)
+                else:
+                    spark.conf.set(k, v)
 
 
 def _trigger(writer, available_now: bool, interval: str | None):

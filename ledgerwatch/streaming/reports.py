@@ -29,7 +29,7 @@ from ..config import (
 from ..operators.filters import is_failed_pin, is_withdrawal
 from ..operators.windows import tumbling
 from ..schema import ALERT_SCHEMA
-from ..session import estimated_size_bytes
+from ..session import estimated_size_bytes, new_work_dir
 from .sinks import read_detection_log
 from .sources import segment_of
 
@@ -106,8 +106,19 @@ def alerts_latest(alerts: DataFrame) -> DataFrame:
     return windowed.unionByName(high_value)
 
 
-def _qualifies(reason: str):
-    return is_withdrawal() & is_failed_pin() if reason == REPEATED_FAILED_PIN else is_withdrawal()
+def qualifying_rows(valid: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Each validated row once per windowed rule that counts it, in one pass:
+    withdrawals count for the withdrawal and city rules, failed-PIN withdrawals
+    also for the failed-PIN rule.  Columns: reason, batchSegment, eventTime, windowEnd."""
+    wd = is_withdrawal()
+    fp = wd & is_failed_pin()
+    reasons = F.array_compact(F.array(
+        F.when(wd, F.lit(MULTIPLE_WITHDRAWALS)), F.when(wd, F.lit(MULTIPLE_CITIES)), F.when(fp, F.lit(REPEATED_FAILED_PIN))
+    ))
+    return valid.select(
+        F.explode(reasons).alias("reason"), "batchSegment", "eventTime",
+        tumbling("eventTime", rules.window_duration)["end"].alias("windowEnd"),
+    )
 
 
 def batch_watermarks(segments: DataFrame, valid: DataFrame, reasons=WINDOWED_REASONS,
@@ -118,19 +129,17 @@ def batch_watermarks(segments: DataFrame, valid: DataFrame, reasons=WINDOWED_REA
     ``segments`` lists every batch's segment (one row each); ``valid`` holds
     validated rows with ``batchSegment``.
     """
-    delay_ms = F.expr(f"INTERVAL {rules.watermark_delay}")
-    per_rule = []
-    for reason in reasons:
-        latest = valid.where(_qualifies(reason)).groupBy("batchSegment").agg(F.max("eventTime").alias("latest"))
-        per_rule.append(segments.join(latest, "batchSegment", "left").withColumn("reason", F.lit(reason)))
-    table = per_rule[0]
-    for extra in per_rule[1:]:
-        table = table.unionByName(extra)
+    latest = (
+        qualifying_rows(valid, rules).where(F.col("reason").isin(*reasons))
+        .groupBy("reason", "batchSegment").agg(F.max("eventTime").alias("latest"))
+    )
+    grid = segments.select("batchSegment", F.explode(F.array(*[F.lit(r) for r in reasons])).alias("reason"))
+    table = grid.join(latest, ["reason", "batchSegment"], "left")
     order = Window.partitionBy("reason").orderBy("batchSegment")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     seen = F.timestamp_millis(F.unix_millis(F.max("latest").over(before)))
     return (
-        table.withColumn("watermark", seen - delay_ms)
+        table.withColumn("watermark", seen - F.expr(f"INTERVAL {rules.watermark_delay}"))
         .withColumn("lateWatermark", F.lag("watermark", 1).over(order))
         .select("reason", "batchSegment", "watermark", "lateWatermark")
     )
@@ -141,19 +150,22 @@ def _broadcast_if_small(df: DataFrame) -> DataFrame:
 
 
 def late_rows(segments: DataFrame, valid: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """Per windowed rule and batch, the qualifying rows ignored as too late."""
-    marks = _broadcast_if_small(batch_watermarks(segments, valid, WINDOWED_REASONS, rules).where(F.col("lateWatermark").isNotNull()))
-    per_rule = []
-    for reason in WINDOWED_REASONS:
-        rows = valid.where(_qualifies(reason)).select(
-            F.lit(reason).alias("reason"), "batchSegment", "eventTime",
-            tumbling("eventTime", rules.window_duration)["end"].alias("windowEnd"),
-        )
-        per_rule.append(rows)
-    rows = per_rule[0]
-    for extra in per_rule[1:]:
-        rows = rows.unionByName(extra)
-    late = rows.join(marks, ["reason", "batchSegment"]).where(F.col("windowEnd") <= F.col("lateWatermark"))
+    """Per windowed rule and batch, the qualifying rows ignored as too late.
+
+    The per-batch watermark table has one row per rule and arrival hour.  It
+    is written to the shared folder first, so the planner sees its real size
+    and broadcasts it when that is under the limit; otherwise the rows would
+    be shuffled by arrival hour and one hour's rows would meet in one task.
+    """
+    marks = batch_watermarks(segments, valid, WINDOWED_REASONS, rules).where(F.col("lateWatermark").isNotNull())
+    spark = valid.sparkSession
+    folder = new_work_dir(spark, "batch-watermarks")
+    marks.write.parquet(folder)
+    marks = spark.read.parquet(folder)
+    rows = qualifying_rows(valid, rules)
+    late = rows.join(_broadcast_if_small(marks), ["reason", "batchSegment"]).where(
+        F.col("windowEnd") <= F.col("lateWatermark")
+    )
     return late.groupBy("reason", "batchSegment").agg(
         F.count(F.lit(1)).alias("lateRows"), F.min("eventTime").alias("oldestEventTime")
     )
