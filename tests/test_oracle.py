@@ -4,12 +4,21 @@ import os
 
 import pytest
 
-from ledgerwatch.plans import reports, transactions
+from ledgerwatch.plans import alerts, reports, store, transactions
 from ledgerwatch.plans.oracle import oracle_statements
 
 from .compare import same_rows
 
-JOBS = {name: getattr(transactions, name, None) or getattr(reports, name) for name in oracle_statements()}
+
+
+def _job(name):
+    for module in (transactions, reports, alerts, store):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
+
+
+JOBS = {name: _job(name) for name in oracle_statements()}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
