@@ -37,6 +37,11 @@ def _as_alert(df: DataFrame, present: dict[str, Column], extra: tuple[str, ...]
     return df.select(*cols, *extra)
 
 
+def high_value_row_key(batch_id: Column) -> Column:
+    """Row key of a high-value alert: account, reason, the event's own time text, batch id, transaction id."""
+    return alert_row_key(F.col("accountId"), F.lit(HIGH_VALUE), F.col("timestamp"), batch_id, F.col("transactionId"))
+
+
 def high_value_alerts(rows: DataFrame, batch_id: Column, detected_at: Column, extra: tuple[str, ...] = ()) -> DataFrame:
     """High-value withdrawals (wire fields and eventTime) as alert rows.
 
@@ -46,7 +51,7 @@ def high_value_alerts(rows: DataFrame, batch_id: Column, detected_at: Column, ex
     return _as_alert(
         rows,
         {
-            "rowKey": alert_row_key(F.col("accountId"), reason, F.col("timestamp"), batch_id, F.col("transactionId")),
+            "rowKey": high_value_row_key(batch_id),
             "accountId": F.col("accountId"),
             "reason": reason,
             "alertTime": F.col("eventTime"),
@@ -130,6 +135,65 @@ def windowed_hit_alerts(hits: DataFrame, batch_id: Column, detected_at: Column)
     )
 
 
+def fused_alerts(grouped: DataFrame, batch_id: Column, detected_at: Column, rules_cfg) -> DataFrame:
+    """Alert rows from the combined aggregate of the four rules.
+
+    Input columns: accountId, window, hvKey (null for the windowed group),
+    withdrawalCount, totalAmount, cities, failedPinAttempts and hvRows (the
+    distinct high-value rows sharing hvKey).  A windowed group gives one row
+    per rule it trips; a high-value group gives one row.
+    """
+    is_window_group = F.col("hvKey").isNull()
+    city_count = F.size("cities").cast("bigint")
+    windowed = F.array_compact(F.array(
+        F.when(F.col("withdrawalCount") > rules_cfg.withdrawal_count_threshold, F.lit(MULTIPLE_WITHDRAWALS)),
+        F.when(city_count > rules_cfg.city_count_threshold, F.lit(MULTIPLE_CITIES)),
+        F.when(F.col("failedPinAttempts") > rules_cfg.failed_pin_threshold, F.lit(REPEATED_FAILED_PIN)),
+    ))
+    reasons = F.when(is_window_group, windowed).otherwise(F.array(F.lit(HIGH_VALUE)))
+    rows = grouped.select(
+        "accountId", "hvKey", "withdrawalCount", "totalAmount", "cities", "failedPinAttempts",
+        city_count.alias("cityCount"),
+        F.col("window.start").alias("windowStart"),
+        F.array_max("hvRows").alias("hv"),
+        F.explode(reasons).alias("reason"),
+    )
+    hv = F.col("reason") == HIGH_VALUE
+    time_text = F.when(hv, F.col("hv.timestamp")).otherwise(window_key_text(F.col("windowStart")))
+
+    def only(reason: str, name: str) -> Column:
+        return F.when(F.col("reason") == reason, F.col(name))
+
+    def from_hv(name: str) -> Column:
+        return F.when(hv, F.col("hv." + name))
+
+    return _as_alert(
+        rows,
+        {
+            "rowKey": F.when(hv, F.col("hvKey")).otherwise(
+                alert_row_key(F.col("accountId"), F.col("reason"), time_text, batch_id)
+            ),
+            "accountId": F.col("accountId"),
+            "reason": F.col("reason"),
+            "alertTime": F.when(hv, F.col("hv.eventTime")).otherwise(F.col("windowStart")),
+            "timestamp": time_text,
+            "detectedAt": detected_at,
+            "batchId": batch_id,
+            "transactionId": from_hv("transactionId"),
+            "customerId": from_hv("customerId"),
+            "transactionType": from_hv("transactionType"),
+            "location": from_hv("location"),
+            "pinStatus": from_hv("pinStatus"),
+            "amount": from_hv("amount"),
+            "withdrawalCount": only(MULTIPLE_WITHDRAWALS, "withdrawalCount"),
+            "totalAmount": only(MULTIPLE_WITHDRAWALS, "totalAmount"),
+            "cityCount": only(MULTIPLE_CITIES, "cityCount"),
+            "cities": only(MULTIPLE_CITIES, "cities"),
+            "failedPinAttempts": only(REPEATED_FAILED_PIN, "failedPinAttempts"),
+        },
+    )
+
+
 def collapse_by_row_key(alerts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per rowKey.  Rows sharing a key are copies of one alert; the
     greatest row (compared field by field) is kept so the choice is deterministic."""

@@ -21,6 +21,7 @@ import threading
 from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -205,7 +206,8 @@ def feed_rows(raw: DataFrame) -> DataFrame:
 
 class FeedSink:
     """Append each batch's feed rows to a table (batch-id partitions, so a replay
-    overwrites itself) and print up to ``console_rows`` of them untruncated."""
+    overwrites itself) and print up to ``console_rows`` of them untruncated.
+    Batches without valid rows write and print nothing."""
 
     def __init__(self, table_root: str, console_rows: int = 20, show: bool = True):
         self.table_root = table_root.rstrip("/")
@@ -213,16 +215,17 @@ class FeedSink:
         self.show = show
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        out = batch.withColumn("batchId", F.lit(batch_id).cast("bigint"))
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batchId").parquet(self.table_root))
-        if self.show:
-            self.sample(batch_id).show(self.console_rows, truncate=False)
-
-    def sample(self, batch_id: int) -> DataFrame:
-        spark = SparkSession.getActiveSession()
-        part = f"{self.table_root}/batchId={batch_id}"
-        return spark.read.parquet(part).limit(self.console_rows)
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if batch.isEmpty():
+                return
+            out = batch.withColumn("batchId", F.lit(batch_id).cast("bigint"))
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("batchId").parquet(self.table_root))
+            if self.show:
+                batch.show(self.console_rows, truncate=False)
+        finally:
+            batch.unpersist()
 
 
 def start_feed(raw: DataFrame, table_root: str, checkpoint: str, console_rows: int = 20, show: bool = True,

@@ -166,3 +166,16 @@ def test_resume_matches_uninterrupted_run(spark, scratch):
     a = sorted(map(tuple, reports.read_stream_alerts(spark, os.path.join(scratch, "a")).select(*cols).collect()))
     b = sorted(map(tuple, reports.read_stream_alerts(spark, os.path.join(scratch, "b")).select(*cols).collect()))
     assert a == b
+
+
+def test_feed_skips_batches_without_valid_rows(spark, scratch):
+    land = os.path.join(scratch, "landing")
+    good = [txn("F1", "A1", 10, "2026-03-02T10:00:00"), txn("F2", "A2", 20, "2026-03-02T10:01:00", ttype="DEPOSIT")]
+    # Made-up broken payloads: the middle batch has no valid record at all.
+    write_batches(land, [good[:1], ["not json", "{}"], good[1:]])
+    raw = sources.read_landing_stream(spark, land)
+    feed = os.path.join(scratch, "feed")
+    q = jobs.start_feed(raw, feed, os.path.join(scratch, "ck"), show=False, available_now=True)
+    q.awaitTermination()
+    rows = spark.read.parquet(feed).orderBy("transactionId").collect()
+    assert [(r["transactionId"], r["batchId"]) for r in rows] == [("F1", 0), ("F2", 2)]
