@@ -100,41 +100,6 @@ def repeated_failed_pin_alerts(rows: DataFrame, batch_id: Column, detected_at: C
     return _as_alert(rows, fields, extra)
 
 
-def windowed_hit_alerts(hits: DataFrame, batch_id: Column, detected_at: Column) -> DataFrame:
-    """Rows of ``rules.windowed_rule_hits`` (one per group, a reasons array) as alert rows."""
-    exploded = hits.select(
-        "accountId",
-        F.col("window.start").alias("windowStart"),
-        "withdrawalCount",
-        "totalAmount",
-        "cityCount",
-        "cities",
-        "failedPinAttempts",
-        F.explode("reasons").alias("reason"),
-    )
-    time_text = window_key_text(F.col("windowStart"))
-    is_mw = F.col("reason") == MULTIPLE_WITHDRAWALS
-    is_mc = F.col("reason") == MULTIPLE_CITIES
-    is_rf = F.col("reason") == REPEATED_FAILED_PIN
-    return _as_alert(
-        exploded,
-        {
-            "rowKey": alert_row_key(F.col("accountId"), F.col("reason"), time_text, batch_id),
-            "accountId": F.col("accountId"),
-            "reason": F.col("reason"),
-            "alertTime": F.col("windowStart"),
-            "timestamp": time_text,
-            "detectedAt": detected_at,
-            "batchId": batch_id,
-            "withdrawalCount": F.when(is_mw, F.col("withdrawalCount")),
-            "totalAmount": F.when(is_mw, F.col("totalAmount")),
-            "cityCount": F.when(is_mc, F.col("cityCount")),
-            "cities": F.when(is_mc, F.col("cities")),
-            "failedPinAttempts": F.when(is_rf, F.col("failedPinAttempts")),
-        },
-    )
-
-
 def fused_alerts(grouped: DataFrame, batch_id: Column, detected_at: Column, rules_cfg) -> DataFrame:
     """Alert rows from the combined aggregate of the four rules.
 
