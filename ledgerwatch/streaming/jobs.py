@@ -44,6 +44,12 @@ from .sinks import AlertSink
 from .sources import segment_of
 
 NO_DATA_BATCHES_KEY = "spark.sql.streaming.noDataMicroBatches.enabled"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+# State store implementations selectable by name; RocksDB keeps large state off the JVM heap.
+STATE_STORES = {
+    "hdfs": "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider",
+    "rocksdb": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
 
 
 def valid_stream(raw: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -164,11 +170,13 @@ def _trigger(writer, available_now: bool, interval: str | None):
 
 def start_alert_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None], checkpoint: str,
                        output_mode: str, name: str | None = None, available_now: bool = False,
-                       interval: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+                       interval: str | None = None, state_partitions: int | None = None,
+                       state_store: str | None = None) -> StreamingQuery:
     """Start a query into a ``foreachBatch`` sink.
 
     ``state_partitions`` sets the number of state partitions of a stateful
-    query; it only applies on the first start, since the checkpoint fixes it.
+    query and ``state_store`` its state store ("hdfs" or "rocksdb"); both only
+    apply on the first start, since the checkpoint fixes them.
     """
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(sink).option("checkpointLocation", checkpoint)
     if name:
@@ -179,6 +187,8 @@ def start_alert_stream(stream: DataFrame, sink: Callable[[DataFrame, int], None]
         settings[NO_DATA_BATCHES_KEY] = "false"
     if state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if state_store:
+        settings[STATE_STORE_KEY] = STATE_STORES[state_store]
     with _session_settings(stream.sparkSession, settings):
         return writer.start()
 
@@ -234,6 +244,14 @@ def start_feed(raw: DataFrame, table_root: str, checkpoint: str, console_rows: i
     return start_alert_stream(feed_rows(raw), sink, checkpoint, "append", **trigger)
 
 
+def start_console_feed(raw: DataFrame, checkpoint: str, rows: int = 20, **trigger) -> StreamingQuery:
+    """The feed on Spark's console sink: up to ``rows`` valid transactions per
+    micro-batch, untruncated."""
+    writer = (feed_rows(raw).writeStream.format("console").outputMode("append")
+              .option("numRows", rows).option("truncate", "false").option("checkpointLocation", checkpoint))
+    return _trigger(writer, trigger.get("available_now", False), trigger.get("interval")).start()
+
+
 def await_all(queries: list[StreamingQuery], stop_on_first: bool = False) -> None:
     """Wait for bounded runs to finish; with ``stop_on_first`` (a live monitor),
     return as soon as any query stops and stop the others."""

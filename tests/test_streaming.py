@@ -179,3 +179,26 @@ def test_feed_skips_batches_without_valid_rows(spark, scratch):
     q.awaitTermination()
     rows = spark.read.parquet(feed).orderBy("transactionId").collect()
     assert [(r["transactionId"], r["batchId"]) for r in rows] == [("F1", 0), ("F2", 2)]
+
+
+def test_rocksdb_state_store_gives_the_same_history(spark, scratch):
+    land = os.path.join(scratch, "landing")
+    write_batches(land, late_batches())
+    raw = sources.read_landing_stream(spark, land)
+    no_threshold = RuleConfig(withdrawal_count_threshold=0)
+    outs = []
+    for store in ("hdfs", "rocksdb"):
+        table = os.path.join(scratch, store)
+        q = jobs.start_windowed(raw, "MULTIPLE_WITHDRAWALS", table, table + "-log", table + "-ck",
+                                rules=no_threshold, state_store=store, available_now=True)
+        q.awaitTermination()
+        outs.append(sorted(map(tuple, reports.read_stream_alerts(spark, table).select("rowKey", "withdrawalCount").collect())))
+    assert outs[0] == outs[1] and len(outs[0]) == 6
+
+
+def test_console_feed_prints(spark, scratch, capfd):
+    land = os.path.join(scratch, "landing")
+    write_batches(land, [[txn("C1", "A1", 10, "2026-03-02T10:00:00", location="Nellūru " + "x" * 40)]])
+    q = jobs.start_console_feed(sources.read_landing_stream(spark, land), os.path.join(scratch, "ck"), available_now=True)
+    q.awaitTermination()
+    assert q.exception() is None
