@@ -202,3 +202,26 @@ def test_console_feed_prints(spark, scratch, capfd):
     q = jobs.start_console_feed(sources.read_landing_stream(spark, land), os.path.join(scratch, "ck"), available_now=True)
     q.awaitTermination()
     assert q.exception() is None
+
+
+def test_progress_log_reports_rows_dropped_by_watermark(spark, scratch):
+    from ledgerwatch.streaming.progress import BatchProgressLog
+
+    land = os.path.join(scratch, "landing")
+    write_batches(land, late_batches())
+    raw = sources.read_landing_stream(spark, land)
+    table = os.path.join(scratch, "t")
+    log = BatchProgressLog().attach(spark)
+    try:
+        q = jobs.start_windowed(raw, "MULTIPLE_WITHDRAWALS", table, table + "-log", table + "-ck",
+                                rules=RuleConfig(withdrawal_count_threshold=0), name="late_progress", available_now=True)
+        q.awaitTermination()
+        deadline = time.time() + 30
+        while time.time() < deadline and len([r for r in log.records if r[0] == "late_progress"]) < 7:
+            time.sleep(0.5)
+    finally:
+        log.detach(spark)
+    mine = sorted(r for r in log.records if r[0] == "late_progress")
+    assert [r[2] for r in mine] == list(range(7))
+    assert mine[6][4] == 1 and sum(r[4] for r in mine[:6]) == 0
+    assert mine[1][3].startswith("2026-03-02T09:58:00")
