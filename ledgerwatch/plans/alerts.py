@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_RULES, MULTIPLE_CITIES, MULTIPLE_WITHDRAWALS, RuleConfig
+from ..config import DEFAULT_RULES, MULTIPLE_CITIES, MULTIPLE_WITHDRAWALS, REPEATED_FAILED_PIN, RuleConfig
 from ..functions.keys import key_range_stop
 from ..operators import alerts as shape
 from ..operators import filters, rules
@@ -154,3 +154,68 @@ def combined_source_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("reason") == MULTIPLE_WITHDRAWALS, F.col("totalAmount")).alias("totalAmount"),
         F.when(F.col("reason") == MULTIPLE_CITIES, F.col("cities")).alias("cities"),
     )
+
+
+def cross_channel_only_alerts(spark: SparkSession, data_dir: str, rules_cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Windowed alerts that only the combination of channels raises.
+
+    One row per (reason, account, window) that trips a windowed rule over the
+    topic and branch transactions together but over neither channel alone:
+    the bursts an analyst would miss when each channel is monitored apart.
+    One aggregate over the tagged union computes the combined and per-channel
+    measures together.
+    """
+    branch_rows = branch_transactions(tables.branch_lines(spark, data_dir)).select(*VALID_TXN_COLUMNS)
+    return cross_channel_only(tables.valid(spark, data_dir), branch_rows, rules_cfg)
+
+
+def cross_channel_only(topic_valid: DataFrame, branch_valid: DataFrame, rules_cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Windowed alerts over two channels' validated transactions that neither channel raises alone."""
+    topic_rows = topic_valid.select(*VALID_TXN_COLUMNS).withColumn("channel", F.lit("topic"))
+    branch_rows = branch_valid.select(*VALID_TXN_COLUMNS).withColumn("channel", F.lit("branch"))
+    wd = filters.withdrawals(topic_rows.unionByName(branch_rows))
+    is_topic = F.col("channel") == "topic"
+    failed = filters.is_failed_pin()
+    g = wd.groupBy("accountId", tumbling("eventTime", rules_cfg.window_duration).alias("window")).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(is_topic).alias("n_topic"),
+        F.count_if(~is_topic).alias("n_branch"),
+        F.array_sort(F.collect_set("location")).alias("cities"),
+        F.size(F.collect_set(F.when(is_topic, F.col("location")))).alias("c_topic"),
+        F.size(F.collect_set(F.when(~is_topic, F.col("location")))).alias("c_branch"),
+        F.count_if(failed).alias("f"),
+        F.count_if(failed & is_topic).alias("f_topic"),
+        F.count_if(failed & ~is_topic).alias("f_branch"),
+        F.sum("amount").alias("totalAmount"),
+    )
+
+    def only_combined(total, a, b, limit):
+        return (F.col(total) > limit) & (F.col(a) <= limit) & (F.col(b) <= limit)
+
+    reasons = F.array_compact(F.array(
+        F.when(only_combined("n", "n_topic", "n_branch", rules_cfg.withdrawal_count_threshold), F.lit(MULTIPLE_WITHDRAWALS)),
+        F.when((F.size("cities") > rules_cfg.city_count_threshold) & (F.col("c_topic") <= rules_cfg.city_count_threshold)
+               & (F.col("c_branch") <= rules_cfg.city_count_threshold), F.lit(MULTIPLE_CITIES)),
+        F.when(only_combined("f", "f_topic", "f_branch", rules_cfg.failed_pin_threshold), F.lit(REPEATED_FAILED_PIN)),
+    ))
+    exploded = g.select("*", F.explode(reasons).alias("reason"))
+    count = (
+        F.when(F.col("reason") == MULTIPLE_WITHDRAWALS, F.col("n"))
+        .when(F.col("reason") == MULTIPLE_CITIES, F.size("cities"))
+        .otherwise(F.col("f"))
+    )
+    topic_part = (
+        F.when(F.col("reason") == MULTIPLE_WITHDRAWALS, F.col("n_topic"))
+        .when(F.col("reason") == MULTIPLE_CITIES, F.col("c_topic"))
+        .otherwise(F.col("f_topic"))
+    )
+    branch_part = (
+        F.when(F.col("reason") == MULTIPLE_WITHDRAWALS, F.col("n_branch"))
+        .when(F.col("reason") == MULTIPLE_CITIES, F.col("c_branch"))
+        .otherwise(F.col("f_branch"))
+    )
+    return exploded.select(
+        "reason", "accountId", F.col("window.start").alias("windowStart"),
+        count.cast("bigint").alias("count"), topic_part.cast("bigint").alias("topicCount"),
+        branch_part.cast("bigint").alias("branchCount"),
+    )

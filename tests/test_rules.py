@@ -119,3 +119,35 @@ def test_sliding_contains_tumbling(spark, data_root):
     tumbling = transactions.multiple_withdrawals(spark, d).select("accountId", "windowStart")
     sliding = transactions.sliding_multiple_withdrawals(spark, d).select("accountId", "windowStart")
     assert tumbling.subtract(sliding).count() == 0
+
+
+def test_cross_channel_only_alerts_match_set_difference(spark, data_root):
+    from ledgerwatch.plans import alerts as alert_jobs, tables
+    from ledgerwatch.schema import VALID_TXN_COLUMNS
+    from ledgerwatch.sources.branch_files import branch_transactions
+
+    for folder in ("sf0.001", "sf0.01"):
+        d = f"{data_root}/{folder}"
+        combined = {(r["reason"], r["accountId"], r["windowStart"]) for r in alert_jobs.combined_source_alerts(spark, d).collect()}
+        alone = set()
+        for rows in (tables.valid(spark, d), branch_transactions(tables.branch_lines(spark, d)).select(*VALID_TXN_COLUMNS)):
+            for name, fn in (("MULTIPLE_WITHDRAWALS", rules.multiple_withdrawals), ("MULTIPLE_CITIES", rules.multiple_cities),
+                             ("REPEATED_FAILED_PIN", rules.repeated_failed_pin)):
+                alone |= {(name, r["accountId"], r["windowStart"]) for r in fn(rows).collect()}
+        got = alert_jobs.cross_channel_only_alerts(spark, d).collect()
+        assert {(r["reason"], r["accountId"], r["windowStart"]) for r in got} == combined - alone
+        assert all(r["count"] > 3 and r["topicCount"] <= 3 and r["branchCount"] <= 3 for r in got)
+
+
+def test_cross_channel_burst(spark):
+    from ledgerwatch.plans.alerts import cross_channel_only
+
+    # Made-up withdrawals: two at an ATM, two at a branch, four cities, one window.
+    topic = valid_of(spark, [txn("T1", "A1", 10, "2026-03-02T10:00:00", location="Pune"),
+                             txn("T2", "A1", 10, "2026-03-02T10:01:00", location="Agra")])
+    branch = valid_of(spark, [txn("B1", "A1", 10, "2026-03-02T10:02:00", location="Bhuj"),
+                              txn("B2", "A1", 10, "2026-03-02T10:03:00", location="Delhi"),
+                              txn("B3", "A2", 10, "2026-03-02T10:03:00", location="Delhi")])
+    got = sorted((r["reason"], r["accountId"], r["count"], r["topicCount"], r["branchCount"])
+                 for r in cross_channel_only(topic, branch).collect())
+    assert got == [("MULTIPLE_CITIES", "A1", 4, 2, 2), ("MULTIPLE_WITHDRAWALS", "A1", 4, 2, 2)]
