@@ -2,9 +2,9 @@
 
 A sink is a callable ``(batch_df, batch_id)`` for ``foreachBatch``.  It
 persists the batch once, writes it and always unpersists.  Alert rows carry
-the batch id in their row key and are written to the ``reason=/batchId=``
-partition of the alert table with dynamic overwrite, so re-running a batch
-after a crash before commit replaces exactly its own rows.
+the batch id in their row key and are written to the alert table's
+``reason=<REASON>/batchId=<n>`` folder, replacing whatever that folder held, so
+re-running a batch after a crash before commit replaces exactly its own rows.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def write_log_entry(spark, log_root: str, reason: str, batch_id: int, segment: s
             "batchId": batch_id,
             "batchSegment": segment,
             "alerts": alerts,
-            "detectedAt": detected_at.astimezone(_dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.%fZ"),
+            "detectedAt": detected_at.astimezone(_dt.timezone.utc).isoformat(timespec="milliseconds").replace("+00:00", "Z"),
         }
     )
     jvm = spark._jvm
@@ -59,9 +59,9 @@ class AlertSink:
     """Shape, write and log one micro-batch of a rule's output.
 
     ``shape(batch_df, batch_id, detected_at)`` turns the query's rows into
-    alert rows (alert columns plus ``batchSegment``).  ``count_before`` (when
-    given) counts the batch before shaping, for the detection log of rules
-    whose shaping collapses rows.
+    alert rows (alert columns plus ``batchSegment``).  The detection log
+    counts the rows the query emitted in the batch, before shaping collapses
+    rows that share a row key.  ``detected_at`` is read once per batch.
     """
 
     def __init__(self, reason: str, table_root: str, log_root: str,
