@@ -68,8 +68,13 @@ def valid_transactions(topic_export: DataFrame, keep: Sequence[str] = (), payloa
     non-null; the rest are dropped silently.  Values are kept as sent (no
     trimming or case folding); repeated records stay repeated.
     """
-    parsed = with_event_time(parse_transactions(topic_export, payload_col, keep))
-    return parsed.where(is_valid()).select(*keep, *VALID_TXN_COLUMNS)
+    parsed = parse_transactions(topic_export, payload_col, keep)
+    # eventTime comes out of a generator, so the validity filter reads the
+    # computed column instead of Catalyst inlining the parse into the filter
+    # and evaluating it a second time.
+    fields = [F.col(c) for c in (*keep, *TXN_FIELDS)]
+    timed = parsed.select(F.inline(F.array(F.struct(*fields, parse_event_time(F.col("timestamp")).alias("eventTime")))))
+    return timed.where(is_valid()).select(*keep, *VALID_TXN_COLUMNS)
 
 
 def wire_fields(df: DataFrame) -> DataFrame:
