@@ -14,8 +14,15 @@ from ..sources import topic as topic_io
 from . import tables
 
 
-def raw_message_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole topic as raw keyed records, from the earliest record of every partition."""
+def raw_message_read(spark: SparkSession, data_dir: str, servers: str | None = None,
+                     topic_name: str = "transactions") -> DataFrame:
+    """The whole topic as raw keyed records, from the earliest record of every partition.
+
+    Reads the stored export of the topic; with ``servers`` it reads the live
+    topic from the broker instead (earliest offsets, lost offsets tolerated).
+    """
+    if servers:
+        return ingest.raw_records(topic_io.read_kafka_batch(spark, servers, topic_name))
     return ingest.raw_records(tables.topic(spark, data_dir))
 
 
