@@ -22,6 +22,7 @@ def test_source_options():
 
 
 def test_publish_without_a_broker_fails(spark):
+    # A made-up transaction and an address where no broker listens.
     rows = topic_rows(spark, [txn("T1", "A1", 10, "2026-03-02T10:00:00")])
     messages = topic.encode_messages(ingest.valid_transactions(rows))
     with pytest.raises(Exception):
@@ -29,6 +30,7 @@ def test_publish_without_a_broker_fails(spark):
 
 
 def test_file_topic_keeps_one_key_in_one_partition(spark, scratch):
+    # Made-up transactions over five accounts.
     payloads = [txn(f"T{i}", f"A{i % 5}", 10 + i, "2026-03-02T10:00:00") for i in range(40)]
     messages = topic.encode_messages(ingest.valid_transactions(topic_rows(spark, payloads)))
     folder = scratch + "/topic"

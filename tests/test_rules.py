@@ -71,6 +71,7 @@ def test_cells_round_trip(spark):
 
 
 def _one_account(rows):
+    # Made-up transactions of one account, one per given row.
     return [txn(f"T{i}", "A9", amt, ts, location=loc, pin=pin, ttype=tt) for i, (amt, ts, loc, pin, tt) in enumerate(rows)]
 
 
@@ -102,12 +103,14 @@ def test_rule_edges(spark):
 
 
 def test_same_transaction_sent_four_times(spark):
+    # A made-up transaction re-sent four times.
     one = txn("T1", "A1", 10, "2026-03-02T10:00:00")
     stats = rules.multiple_withdrawals(valid_of(spark, [one] * 4)).collect()
     assert len(stats) == 1 and stats[0]["withdrawalCount"] == 4
 
 
 def test_two_high_value_with_one_timestamp(spark):
+    # Two made-up high-value withdrawals with one account and timestamp.
     rows = [txn("T1", "A1", 60000, "2026-03-02T10:00:00"), txn("T2", "A1", 61000, "2026-03-02T10:00:00")]
     out = alerts_from_transactions(valid_of(spark, rows), 0, DETECTED).where(F.col("reason") == "HIGH_VALUE_WITHDRAWAL")
     assert out.count() == 2

@@ -198,6 +198,7 @@ def test_rocksdb_state_store_gives_the_same_history(spark, scratch):
 
 def test_console_feed_prints(spark, scratch, capfd):
     land = os.path.join(scratch, "landing")
+    # One made-up transaction with a long location, printed untruncated.
     write_batches(land, [[txn("C1", "A1", 10, "2026-03-02T10:00:00", location="Nellūru " + "x" * 40)]])
     q = jobs.start_console_feed(sources.read_landing_stream(spark, land), os.path.join(scratch, "ck"), available_now=True)
     q.awaitTermination()
