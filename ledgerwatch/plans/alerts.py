@@ -62,6 +62,7 @@ def alerts(spark: SparkSession, data_dir: str, detected_at: _dt.datetime | None
 
 
 def alert_cells_encode(spark: SparkSession, data_dir: str, detected_at: _dt.datetime | None = None) -> DataFrame:
+    """The alerts as stored text cells: one row per family, qualifier and value."""
     return shape.alert_cells(alerts(spark, data_dir, detected_at))
 
 
@@ -80,24 +81,28 @@ def alert_backfill_batch(spark: SparkSession, data_dir: str, detected_at: _dt.da
 
 
 def alert_table_scan(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Write the alerts to a keyed table and read it back in row-key order."""
     root = write_alerts(spark, alerts(spark, data_dir), table_root)
     return alert_table.scan_in_key_order(alert_table.read_alert_table(spark, root))
 
 
 def alert_key_lookup(spark: SparkSession, data_dir: str, start: str = DEFAULT_LOOKUP_START, limit: int = 3,
                      table_root: str | None = None) -> DataFrame:
+    """The first rows at or after a start key, up to a limit (no stop key)."""
     root = write_alerts(spark, alerts(spark, data_dir), table_root)
     return alert_table.key_lookup(alert_table.read_alert_table(spark, root), start, limit)
 
 
 def alert_key_range_lookup(spark: SparkSession, data_dir: str, start: str = DEFAULT_RANGE_START,
                            stop: str | None = None, table_root: str | None = None) -> DataFrame:
+    """Every alert between a start key and an exclusive stop key."""
     root = write_alerts(spark, alerts(spark, data_dir), table_root)
     rows = alert_table.key_range(alert_table.read_alert_table(spark, root), start, stop or key_range_stop(start))
     return rows.select("rowKey", "accountId", "reason", "timestamp", "batchId", "cityCount", "cities")
 
 
 def account_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per account and reason, with the first and last alert time."""
     return (
         alerts(spark, data_dir)
         .groupBy("accountId", "reason")
@@ -110,6 +115,7 @@ def account_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts and alerted accounts per UTC day and reason."""
     return (
         alerts(spark, data_dir)
         .groupBy(F.to_date("alertTime").alias("alertDate"), "reason")
@@ -118,6 +124,7 @@ def alert_counts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid transactions from the branch CSV drops, matched by each file's header."""
     return branch_transactions(tables.branch_lines(spark, data_dir))
 
 
@@ -130,6 +137,7 @@ def branch_file_rejects(spark: SparkSession, data_dir: str, quarantine_root: str
 
 def branch_file_alert_backfill(spark: SparkSession, data_dir: str, detected_at: _dt.datetime | None = None,
                                table_root: str | None = None) -> DataFrame:
+    """The four rules over the branch drops as one batch, written to an alert table and read back."""
     valid = branch_transactions(tables.branch_lines(spark, data_dir)).select(*VALID_TXN_COLUMNS)
     root = write_alerts(spark, alerts_from_transactions(valid, 0, detected_at), table_root)
     return alert_table.read_alert_table(spark, root)

@@ -18,22 +18,27 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
 def stored_alert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cell export read back as one typed alert per row key, newest version winning."""
     return alert_store.typed_alerts(tables.cells(spark, data_dir))
 
 
 def alert_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored alerts per reason and numeric batch id."""
     return alert_store.alert_batch_counts(stored_alert_rows(spark, data_dir))
 
 
 def latest_alert_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest stored version of each alert identity."""
     return alert_store.latest_alert_state(stored_alert_rows(spark, data_dir))
 
 
 def alert_update_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each stored windowed alert was re-emitted, first and last batch, last count."""
     return alert_store.alert_update_history(stored_alert_rows(spark, data_dir))
 
 
 def stored_alert_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored alerts missing required cells or holding values that do not parse."""
     return alert_store.stored_alert_problems(alert_store.current_cells(tables.cells(spark, data_dir)))
 
 
@@ -59,6 +64,7 @@ def alert_store_upsert(spark: SparkSession, data_dir: str, detected_at: _dt.date
 
 
 def compaction_file_count(cells: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Number of output files for about ``target_bytes`` each, from the planner's size estimate."""
     return max(1, math.ceil(estimated_size_bytes(cells) / target_bytes))
 
 

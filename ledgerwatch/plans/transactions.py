@@ -27,22 +27,27 @@ def raw_message_read(spark: SparkSession, data_dir: str, servers: str | None = N
 
 
 def decode_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each record's payload as UTF-8 text; key, offset and broker time dropped."""
     return ingest.decode_payload(tables.topic(spark, data_dir))
 
 
 def parse_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight payload fields of every record, null where missing or mistyped."""
     return ingest.parse_transactions(tables.topic(spark, data_dir))
 
 
 def event_time_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The timestamp text of every record that has one, with its UTC event time or null."""
     return ingest.event_time_parse(tables.topic(spark, data_dir))
 
 
 def valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records with all eight fields and a valid event time, in the wire layout."""
     return tables.valid(spark, data_dir)
 
 
 def rejected_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that validation drops, counted by their first problem."""
     return ingest.rejected_message_report(tables.topic(spark, data_dir))
 
 
@@ -74,50 +79,62 @@ def publish_messages(spark: SparkSession, data_dir: str, servers: str | None = N
 
 
 def withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid transactions whose type is WITHDRAWAL in any letter case."""
     return filters.withdrawals(tables.valid(spark, data_dir))
 
 
 def failed_pin_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Withdrawals whose PIN check failed, in any letter case."""
     return filters.failed_pin_withdrawals(tables.valid(spark, data_dir))
 
 
 def high_value_withdrawals(spark: SparkSession, data_dir: str, rules_cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Every single withdrawal above the high-value threshold, PIN status aside."""
     return filters.high_value_withdrawals(tables.valid(spark, data_dir), rules_cfg)
 
 
 def withdrawal_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each withdrawal with its five-minute tumbling window."""
     return windows.withdrawal_windows(filters.withdrawals(tables.valid(spark, data_dir)))
 
 
 def window_withdrawal_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and total of withdrawals per account and window, every group."""
     return rules.window_withdrawal_stats(tables.valid(spark, data_dir))
 
 
 def multiple_withdrawals(spark: SparkSession, data_dir: str, rules_cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Accounts with more than three withdrawals in one window."""
     return rules.multiple_withdrawals(tables.valid(spark, data_dir), rules_cfg)
 
 
 def window_city_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact sorted set of withdrawal locations per account and window."""
     return rules.window_city_sets(tables.valid(spark, data_dir))
 
 
 def multiple_cities(spark: SparkSession, data_dir: str, rules_cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Accounts withdrawing in more than three distinct locations in one window."""
     return rules.multiple_cities(tables.valid(spark, data_dir), rules_cfg)
 
 
 def multiple_cities_approx(spark: SparkSession, data_dir: str, rules_cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """The multiple-cities rule thresholding a HyperLogLog++ estimate."""
     return rules.multiple_cities_approx(tables.valid(spark, data_dir), rules_cfg)
 
 
 def window_failed_pin_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failed-PIN withdrawals per account and window, every group."""
     return rules.window_failed_pin_counts(tables.valid(spark, data_dir))
 
 
 def repeated_failed_pin(spark: SparkSession, data_dir: str, rules_cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """Accounts with more than three failed-PIN withdrawals in one window."""
     return rules.repeated_failed_pin(tables.valid(spark, data_dir), rules_cfg)
 
 
 def sliding_multiple_withdrawals(spark: SparkSession, data_dir: str, slide: str = "1 minute") -> DataFrame:
+    """The multiple-withdrawals rule on five-minute windows sliding every minute."""
     return rules.sliding_multiple_withdrawals(tables.valid(spark, data_dir), DEFAULT_RULES, slide)
 
 
@@ -129,6 +146,7 @@ def deduplicated_multiple_withdrawals(spark: SparkSession, data_dir: str) -> Dat
 
 
 def multi_rule_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account windows flagged by at least two windowed rules."""
     return rules.multi_rule_windows(tables.valid(spark, data_dir))
 
 
