@@ -227,13 +227,14 @@ class FeedSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if batch.isEmpty():
+            sample = batch.take(self.console_rows)
+            if not sample:
                 return
             out = batch.withColumn("batchId", F.lit(batch_id).cast("bigint"))
             (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("batchId").parquet(self.table_root))
             if self.show:
-                batch.show(self.console_rows, truncate=False)
+                batch.sparkSession.createDataFrame(sample, batch.schema).show(self.console_rows, truncate=False)
         finally:
             batch.unpersist()
 
