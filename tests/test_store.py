@@ -86,3 +86,13 @@ def test_key_migration(spark):
     assert [(r["oldKey"], r["newKey"], r["cells"]) for r in plan] == [
         ("ACC2_HIGH_VALUE_WITHDRAWAL_2026-02-04T04:51:00_9", "ACC2_HIGH_VALUE_WITHDRAWAL_2026-02-04T04:51:00_9_T9", 11)
     ]
+
+
+def test_prefix_reason_only_for_account_and_reason_prefixes():
+    from ledgerwatch.sources.alert_table import _prefix_reason
+
+    assert _prefix_reason("ACC1_MULTIPLE_CITIES_", "ACC1_MULTIPLE_CITIES`") == "MULTIPLE_CITIES"
+    assert _prefix_reason("ACC1_HIGH_VALUE_WITHDRAWAL_", "ACC1_HIGH_VALUE_WITHDRAWAL`") == "HIGH_VALUE_WITHDRAWAL"
+    assert _prefix_reason("ACC1_MULTIPLE_CITIES_", "ACC2") is None
+    assert _prefix_reason("ACC1_", "ACC1`") is None
+    assert _prefix_reason("ACC1_MULTIPLE_CITIES_2026", "ACC1_MULTIPLE_CITIES_2027") is None
