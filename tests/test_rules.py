@@ -154,3 +154,17 @@ def test_cross_channel_burst(spark):
     got = sorted((r["reason"], r["accountId"], r["count"], r["topicCount"], r["branchCount"])
                  for r in cross_channel_only(topic, branch).collect())
     assert got == [("MULTIPLE_CITIES", "A1", 4, 2, 2), ("MULTIPLE_WITHDRAWALS", "A1", 4, 2, 2)]
+
+
+def test_alert_table_rewrite_of_a_batch_is_idempotent(spark, scratch):
+    from ledgerwatch.sources import alert_table
+
+    rows = alerts_from_transactions(valid_of(spark, demo_payloads()), 0, DETECTED)
+    root = scratch + "/alerts"
+    alert_table.write_alert_batch(rows, root)
+    once = sorted(map(tuple, alert_table.read_alert_table(spark, root).collect()))
+    alert_table.write_alert_batch(rows, root)
+    twice = sorted(map(tuple, alert_table.read_alert_table(spark, root).collect()))
+    assert once == twice and len(once) == 5
+    got = alert_table.key_lookup(alert_table.read_alert_table(spark, root), "ACC101_MULTIPLE_WITHDRAWALS_", 3).collect()
+    assert [r["rowKey"][:28] for r in got] == ["ACC101_MULTIPLE_WITHDRAWALS_", "ACC102_HIGH_VALUE_WITHDRAWAL", "ACC103_MULTIPLE_WITHDRAWALS_"]
