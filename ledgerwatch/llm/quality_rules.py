@@ -183,13 +183,22 @@ def learn(labelled: DataFrame, max_rules: int = 8, max_conditions: int = 3, leas
     return DecisionList([[Condition(names[f], a, cuts[names[f]][b]) for f, a, b in rule] for rule in rules])
 
 
+def _measured(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` and the texts' ``statistics``.
+
+    The generator keeps the statistics from being worked out again for every use.
+    """
+    return (docs.select(*columns, text_statistics(F.col("text")).alias("statistics"))
+            .withColumn("statistics", F.explode(F.array("statistics"))))
+
+
 def learn_from(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_LABELLED_ROWS) -> DecisionList:
     """Learn from the statistics of at most about ``most_rows`` labelled documents."""
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     share = min(1.0, most_rows / max(1, known.count()))
     # At most about most_rows small rows, so every task may hold them.
     chosen = F.broadcast(known.where(seeded_place(2, F.col("doc_id")) <= min(int(share * 2**63), 2**63 - 1)))
-    return learn(docs.select("doc_id", "text").join(chosen, "doc_id").select("quality", text_statistics(F.col("text")).alias("statistics")))
+    return learn(_measured(docs.select("doc_id", "text").join(chosen, "doc_id"), "quality"))
 
 
 def judge(docs: DataFrame, rules: DecisionList) -> DataFrame:
@@ -198,7 +207,5 @@ def judge(docs: DataFrame, rules: DecisionList) -> DataFrame:
     Null and empty texts have no words and fail the base rule.  Repeated rows
     get equal verdicts; an empty table gives no rows.
     """
-    measured = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), text_statistics(F.col("text")).alias("statistics"))
-    # A generator between the two keeps the statistics from being worked out again for every rule.
-    once = measured.select("row", F.explode(F.array("statistics")).alias("statistics"))
+    once = _measured(docs, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
     return once.select("row", "statistics", rules.keeps(F.col("statistics")).alias("kept"))
