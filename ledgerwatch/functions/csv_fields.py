@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 # One field per match: a comma, then either a quoted field (doubled quotes
 # inside) or an unquoted run without commas.  The line is prefixed with a comma
 # so every field, the first included, is introduced the same way.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# The quantifiers never give back what they took, so long fields need no stack.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*)'
 
 BOM = "﻿"
 
 
 def strip_line_end(line: Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(line, "\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def strip_bom(line: Column) -> Column:

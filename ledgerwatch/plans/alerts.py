@@ -69,7 +69,7 @@ def alert_cells_encode(spark: SparkSession, data_dir: str, detected_at: _dt.date
 def write_alerts(spark: SparkSession, rows: DataFrame, table_root: str | None = None) -> str:
     """Write alert rows to the keyed table (a fresh one under the shared root by default)."""
     root = table_root or new_work_dir(spark, "alert-table")
-    alert_table.write_alert_batch(rows, root)
+    alert_table.write_alert_batch(rows, root, batch_id=0)
     return root
 
 
@@ -88,15 +88,15 @@ def alert_table_scan(spark: SparkSession, data_dir: str, table_root: str | None
 
 def alert_key_lookup(spark: SparkSession, data_dir: str, start: str = DEFAULT_LOOKUP_START, limit: int = 3,
                      table_root: str | None = None) -> DataFrame:
-    """The first rows at or after a start key, up to a limit (no stop key)."""
-    root = write_alerts(spark, alerts(spark, data_dir), table_root)
+    """The first rows at or after a start key, up to a limit (no stop key); builds the alert table only if none is given."""
+    root = table_root or write_alerts(spark, alerts(spark, data_dir), None)
     return alert_table.key_lookup(alert_table.read_alert_table(spark, root), start, limit)
 
 
 def alert_key_range_lookup(spark: SparkSession, data_dir: str, start: str = DEFAULT_RANGE_START,
                            stop: str | None = None, table_root: str | None = None) -> DataFrame:
-    """Every alert between a start key and an exclusive stop key."""
-    root = write_alerts(spark, alerts(spark, data_dir), table_root)
+    """Every alert between a start key and an exclusive stop key; builds the alert table only if none is given."""
+    root = table_root or write_alerts(spark, alerts(spark, data_dir), None)
     rows = alert_table.key_range(alert_table.read_alert_table(spark, root), start, stop or key_range_stop(start))
     return rows.select("rowKey", "accountId", "reason", "timestamp", "batchId", "cityCount", "cities")
 

@@ -53,13 +53,15 @@ def alert_store_upsert(spark: SparkSession, data_dir: str, detected_at: _dt.date
                        store_root: str | None = None) -> DataFrame:
     """Merge a backfill's alert cells into the store; return the store's current view.
 
-    The backfill's cells are written with ``cell_ts`` = detectedAt, after
-    every stored version, so they become current; untouched keys keep theirs.
+    The backfill's cells are written after every stored version, so they become
+    current whatever ``detected_at`` says; untouched keys keep theirs.
     """
     when = detected_at or _dt.datetime.now(_dt.timezone.utc)
     store = _store_from_export(spark, data_dir, store_root)
     encoded = alert_cells(alerts(spark, data_dir, when))
-    store.append(alert_store.cells_from_encoded(encoded, when))
+    latest = store.read().agg((F.max("cell_ts") + F.expr("INTERVAL 1 MILLISECOND")).cast("double")).first()[0]
+    written = max(when.timestamp(), latest or 0.0)
+    store.append(alert_store.cells_from_encoded(encoded, _dt.datetime.fromtimestamp(written, _dt.timezone.utc)))
     return alert_store.current_view(store.read())
 
 

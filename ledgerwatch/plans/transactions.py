@@ -9,7 +9,6 @@ from ..config import DEFAULT_PIN_STATUS, DEFAULT_RULES, RuleConfig
 from ..operators import filters, ingest, rules, windows
 from ..operators.quality import first_record_per_transaction
 from ..schema import TXN_FIELDS, VALID_TXN_COLUMNS
-from ..session import new_work_dir
 from ..sources import topic as topic_io
 from . import tables
 
@@ -63,17 +62,21 @@ def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_messages(spark: SparkSession, data_dir: str, servers: str | None = None,
-                     topic_name: str = "transactions", partitions: int = 12) -> DataFrame:
-    """Publish the encoded messages, partitioned by key.
+                     topic_name: str = "transactions", partitions: int = 12, folder: str | None = None) -> DataFrame:
+    """Publish the encoded messages, each account's in the order of their event times.
 
-    With ``servers`` the records go to the broker; otherwise to a file-backed
-    topic folder under the shared root, which is then read back.
+    With ``servers`` the records go to the broker, with ``folder`` to a
+    file-backed topic there, which is then read back.  Without either nothing
+    can be published, and the job fails.
     """
-    messages = encode_messages(spark, data_dir)
+    if not servers and not folder:
+        raise ValueError("nothing to publish to: name a broker or a folder")
+    # One task sends all messages of an account, so none overtakes another.
+    valid = _valid_with_pin_default(spark, data_dir).repartition("accountId").sortWithinPartitions("accountId", "eventTime", "transactionId")
+    messages = topic_io.encode_messages(valid)
     if servers:
         topic_io.publish_messages(messages, servers, topic_name)
         return messages
-    folder = new_work_dir(spark, "topic-" + topic_name)
     topic_io.publish_to_folder(messages, folder, partitions)
     return spark.read.parquet(folder).select("key", "value")
 

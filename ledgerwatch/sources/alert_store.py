@@ -250,9 +250,13 @@ class CellStore:
         return sorted(found)
 
     def folders(self) -> list[str]:
+        return self._current()[1]
+
+    def _current(self) -> tuple[int, list[str]]:
+        """The current manifest's number (0 if there is none) and folders."""
         manifests = self._manifests()
         if not manifests:
-            return []
+            return 0, []
         stream = self._fs.open(self._path(f"{self.root}/{manifests[-1][1]}"))
         try:
             io = self.spark._jvm.java.io
@@ -265,11 +269,14 @@ class CellStore:
                 line = reader.readLine()
         finally:
             stream.close()
-        return lines
+        return manifests[-1][0], lines
 
-    def _switch_to(self, folders: list[str]) -> None:
-        manifests = self._manifests()
-        number = manifests[-1][0] + 1 if manifests else 1
+    def _switch_to(self, folders: list[str], after: int | None = None) -> None:
+        """Publish the manifest that follows number ``after`` (by default the current one).
+
+        Raises if another writer has published that manifest meanwhile.
+        """
+        number = (self._current()[0] if after is None else after) + 1
         tmp = self._path(f"{self.root}/.{POINTER_FILE}.{uuid.uuid4().hex}")
         out = self._fs.create(tmp, True)
         try:
@@ -311,7 +318,8 @@ class CellStore:
     def append(self, cells: DataFrame) -> str:
         folder = self._new_folder()
         self._write(cells, folder, None)
-        self._switch_to(self.folders() + [folder])
+        number, folders = self._current()
+        self._switch_to([*folders, folder], after=number)
         return folder
 
     def file_count(self) -> int:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import threading
+import time
 from collections.abc import Callable, Iterable
 from contextlib import contextmanager
 
@@ -216,7 +217,7 @@ def feed_rows(raw: DataFrame) -> DataFrame:
 
 class FeedSink:
     """Append each batch's feed rows to a table (batch-id partitions, so a replay
-    overwrites itself) and print up to ``console_rows`` of them untruncated.
+    overwrites itself) and print the first ``console_rows`` of them, in the order of their fields, untruncated.
     Batches without valid rows write and print nothing."""
 
     def __init__(self, table_root: str, console_rows: int = 20, show: bool = True):
@@ -227,12 +228,10 @@ class FeedSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            sample = batch.take(self.console_rows)
+            sample = batch.orderBy(*TXN_FIELDS).take(self.console_rows)
             if not sample:
                 return
-            out = batch.withColumn("batchId", F.lit(batch_id).cast("bigint"))
-            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("batchId").parquet(self.table_root))
+            batch.write.mode("overwrite").parquet(f"{self.table_root}/batchId={batch_id}")
             if self.show:
                 batch.sparkSession.createDataFrame(sample, batch.schema).show(self.console_rows, truncate=False)
         finally:
@@ -254,26 +253,39 @@ def start_console_feed(raw: DataFrame, checkpoint: str, rows: int = 20, **trigge
 
 
 def await_all(queries: list[StreamingQuery], stop_on_first: bool = False) -> None:
-    """Wait for bounded runs to finish; with ``stop_on_first`` (a live monitor),
-    return as soon as any query stops and stop the others."""
-    if not queries:
-        return
-    if stop_on_first:
-        spark = SparkSession.getActiveSession()
-        spark.streams.awaitAnyTermination()
+    """Wait for queries that belong together, and stop all of them when one fails.
+
+    With ``stop_on_first``, as for a live monitor, any end of one query ends the
+    others; without it, as for runs over what has arrived, each may finish.
+    """
+    while queries:
+        ended = [q for q in queries if not q.isActive]
+        failed = next((e for e in (q.exception() for q in ended) if e is not None), None)
+        if failed is None and len(ended) < len(queries) and not (ended and stop_on_first):
+            time.sleep(0.1)
+            continue
         for q in queries:
             if q.isActive:
                 q.stop()
-        for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
+        if failed is not None:
+            raise failed
         return
-    for q in queries:
-        q.awaitTermination()
-        if q.exception() is not None:
-            raise q.exception()
 
 
+def start_monitor(raw: DataFrame, table_root: str, log_root: str, feed_root: str, checkpoint_root: str,
+                  rules: RuleConfig = DEFAULT_RULES, show: bool = True, state_partitions: int | None = None,
+                  **trigger) -> list[StreamingQuery]:
+    """Start the feed and the four rules as five queries into one alert table, each with its own checkpoint.
+
+    Hand the result to ``await_all(queries, stop_on_first=True)`` to run until one of them stops.
+    """
+    queries = [start_feed(raw, feed_root, f"{checkpoint_root}/feed", show=show, **trigger),
+               start_high_value(raw, table_root, log_root, f"{checkpoint_root}/{HIGH_VALUE}", rules, **trigger)]
+    for reason in (MULTIPLE_WITHDRAWALS, MULTIPLE_CITIES, REPEATED_FAILED_PIN):
+        queries.append(start_windowed(raw, reason, table_root, log_root, f"{checkpoint_root}/{reason}", rules,
+                                      state_partitions=state_partitions, **trigger))
+    return queries
+
 
 def start_archive(raw: DataFrame, archive_root: str, quarantine_root: str, checkpoint_root: str,
                   **trigger) -> list[StreamingQuery]:

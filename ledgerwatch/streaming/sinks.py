@@ -22,6 +22,7 @@ from ..schema import ALERT_COLUMNS
 
 log = logging.getLogger("ledgerwatch.alerts")
 
+ROWS_PER_FILE = 200_000
 DETECTION_LOG_SCHEMA = "reason string, batchId bigint, batchSegment string, alerts bigint, detectedAt timestamp"
 
 
@@ -82,9 +83,11 @@ class AlertSink:
             detected_at = self.clock()
             rows = self.shape(batch, batch_id, detected_at)
             out = rows.select(*[c for c in ALERT_COLUMNS if c not in ("reason", "batchId")], "batchSegment")
-            # One micro-batch's alerts are few; one sorted file per batch folder.
+            # Usually one sorted file; a first batch over a backlog is split by key range.
+            files = -(-emitted // ROWS_PER_FILE)
+            out = out.repartitionByRange(files, "rowKey") if files > 1 else out.coalesce(1)
             target = f"{self.table_root}/reason={self.reason}/batchId={batch_id}"
-            out.coalesce(1).sortWithinPartitions("rowKey").write.mode("overwrite").parquet(target)
+            out.sortWithinPartitions("rowKey").write.mode("overwrite").parquet(target)
             write_log_entry(batch.sparkSession, self.log_root, self.reason, int(batch_id), segment,
                             int(emitted), detected_at)
             log.info("%s batch %s: %d alerts", self.reason, batch_id, emitted)
