@@ -40,6 +40,11 @@ def seeded_place(seed: int, *columns: Column) -> Column:
     return F.xxhash64(F.lit(seed), *columns).bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
 
 
+def sampled(most_rows: int, rows: int, seed: int) -> Column:
+    """A condition that about ``most_rows`` of ``rows`` documents meet by their ``doc_id``, all if there are no more."""
+    return seeded_place(seed, F.col("doc_id")) <= min(int(min(1.0, most_rows / max(1, rows)) * 2**63), 2**63 - 1)
+
+
 def prefix_cuts(rows: DataFrame, keys: Sequence[str], budgets: DataFrame, most_rows: int = 10_000, bits: int = 8) -> DataFrame:
     """For each group, how far its rows can be taken in order before their amounts pass the budget.
 

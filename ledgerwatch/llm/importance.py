@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.common import prefix_cuts, seeded_place, stored
+from ledgerwatch.llm.common import prefix_cuts, sampled, seeded_place, stored
 from ledgerwatch.llm.hashing import mix, text_slices, token_hashes
 
 BUCKET_BITS = 16
@@ -24,6 +24,8 @@ FLOOR = -8.0
 #: A longer document's n-grams are no independent evidence: its log ratios count as the mean of so many.
 EVIDENCE = 256
 PRIOR = 50
+#: The target model is counted on about so many target documents at most; the raw one always on all documents.
+MOST_TARGET_ROWS = 50_000
 _REPEAT = np.uint64(0x5851F42D4C957F2D)
 _PAIR = np.uint64(0xDA942042E4DD58B5)
 
@@ -54,7 +56,9 @@ def ngram_counts(docs: DataFrame, target: DataFrame) -> DataFrame:
         seen = np.flatnonzero(raw)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, raw[seen], wanted[seen])], ["bucket", "raw", "target"])
 
-    chosen = target.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("is_target", F.lit(True))
+    known = target.select("doc_id").where("doc_id IS NOT NULL").distinct()
+    # A bounded number of small rows, so every task may hold them and no text is shuffled.
+    chosen = F.broadcast(known.where(sampled(MOST_TARGET_ROWS, known.count(), 4)).withColumn("is_target", F.lit(True)))
     marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left").select("text", F.coalesce("is_target", F.lit(False)).alias("is_target"))
     return marked.mapInArrow(count, "bucket bigint, raw bigint, target bigint").groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("target").alias("target"))

@@ -15,7 +15,7 @@ from math import log2
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.common import SPACE_CLASS, let, seeded_place, stored
+from ledgerwatch.llm.common import SPACE_CLASS, let, sampled, stored
 
 WINDOW = 8
 LEAST_WORDS = 20
@@ -195,9 +195,8 @@ def _measured(docs: DataFrame, *columns: str | Column) -> DataFrame:
 def learn_from(docs: DataFrame, labels: DataFrame, most_rows: int = MOST_LABELLED_ROWS) -> DecisionList:
     """Learn from the statistics of at most about ``most_rows`` labelled documents."""
     known = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    share = min(1.0, most_rows / max(1, known.count()))
     # At most about most_rows small rows, so every task may hold them.
-    chosen = F.broadcast(known.where(seeded_place(2, F.col("doc_id")) <= min(int(share * 2**63), 2**63 - 1)))
+    chosen = F.broadcast(known.where(sampled(most_rows, known.count(), 2)))
     return learn(_measured(docs.select("doc_id", "text").join(chosen, "doc_id"), "quality"))
 
 

@@ -47,27 +47,40 @@ def difference(parts: list[list[int]]) -> tuple[list[int], list[list[int]]]:
     return [s for s, _ in heap[0][2]], places
 
 
-def place_parts(parts: DataFrame, block_parts: int = BLOCK_PARTS) -> DataFrame:
-    """Where the subsets of each partial partition go: ``part, places``.
+def place_parts(parts: DataFrame, shards: int, block_parts: int = BLOCK_PARTS) -> DataFrame:
+    """Give every part a shard: ``part, shard``; ``parts`` holds ``part`` (bigint, unique) and ``size`` (bigint).
 
-    ``parts`` holds ``part`` (bigint, unique) and ``sums`` (array of bigint, of
-    one length).  Blocks of about ``block_parts`` are differenced apart; each
-    leaves one partial partition, and those are placed in the same way.
+    Blocks of about ``block_parts`` are differenced apart.  A part that would
+    unbalance its block is placed before, among its like; every block then
+    starts from its share of what those parts have put into each shard, and so
+    levels it out.
     """
-    blocks = -(-parts.count() // block_parts) or 1
+    n, total = parts.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
+    blocks = -(-n // block_parts) or 1
+    loads, large = [0] * shards, None
+    if blocks > 1:
+        limit = total // (blocks * shards)  # at most blocks * shards parts are larger
+        large = parts.where(F.col("size") > limit)
+        if large.isEmpty():
+            large = None
+        else:
+            large = stored(place_parts(large, shards, block_parts).join(large, "part"), "large-parts")
+            for row in large.groupBy("shard").agg(F.sum("size").alias("size")).collect():
+                loads[row["shard"]] = row["size"]
+            parts = parts.where(F.col("size") <= limit)
 
     def combine(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("part")
-        sums, places = difference([list(map(int, s)) for s in rows["sums"]])
-        return pd.DataFrame({"part": rows["part"], "block": rows["block"], "places": places, "sums": [sums] + [None] * (len(rows) - 1)})
+        # Starting at another shard in each block spreads what is left over.
+        first = int(rows["block"].iloc[0]) % shards
+        order = [(first + i) % shards for i in range(shards)]
+        _, places = difference([[loads[s] // blocks for s in order], *([size] + [0] * (shards - 1) for size in rows["size"].tolist())])
+        shard_of = dict(zip(places[0], order, strict=True))
+        return pd.DataFrame({"part": rows["part"], "shard": [shard_of[p[0]] for p in places[1:]]})
 
-    placed = stored(parts.withColumn("block", F.pmod(F.xxhash64("part"), F.lit(blocks))).groupBy("block")
-                    .applyInPandas(combine, "part bigint, block bigint, places array<int>, sums array<bigint>"), "places")
-    if blocks == 1:
-        return placed.select("part", "places")
-    above = place_parts(placed.where("sums IS NOT NULL").select(F.col("block").alias("part"), "sums"), block_parts)
-    return (placed.join(above.select(F.col("part").alias("block"), F.col("places").alias("above")), "block")
-            .select("part", F.transform("places", lambda p: F.col("above")[p]).alias("places")))
+    placed = (parts.withColumn("block", F.pmod(F.xxhash64("part"), F.lit(blocks))).groupBy("block")
+              .applyInPandas(combine, "part bigint, shard int"))
+    return placed if large is None else placed.unionByName(large.select("part", "shard"))
 
 
 def shard(docs: DataFrame, shards: int = 8, block_parts: int = BLOCK_PARTS) -> DataFrame:
@@ -81,9 +94,8 @@ def shard(docs: DataFrame, shards: int = 8, block_parts: int = BLOCK_PARTS) -> D
     text = F.coalesce("text", F.lit(""))
     rows = stored(docs.select("doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
                               F.xxhash64(text).alias("part"), F.monotonically_increasing_id().alias("row")), "sized")
-    empty = [F.lit(0).cast("bigint")] * (shards - 1)
-    parts = stored(rows.groupBy("part").agg(F.sum("size").alias("size")).select("part", F.array("size", *empty).alias("sums")), "parts")
-    placed = place_parts(parts, block_parts).select("part", F.col("places")[0].alias("shard"))
+    parts = stored(rows.groupBy("part").agg(F.sum("size").alias("size")), "parts")
+    placed = place_parts(parts, shards, block_parts)
     # The high bits of a row's number are its input partition; slots run through one partition after the other.
     sharded = stored(rows.join(placed, "part").select("doc_id", "size", "text_crc32", "shard", "row", F.shiftright("row", 33).alias("source")), "sharded")
     counts = sharded.groupBy("shard", "source").agg(F.count("*").alias("n"))

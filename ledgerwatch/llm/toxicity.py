@@ -21,7 +21,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm.common import seeded_place, stored
+from ledgerwatch.llm.common import sampled, stored
 from ledgerwatch.llm.hashing import hash_words, text_slices, token_hashes
 
 # Insults by kind, in the languages of the corpus.  Words that are common and harmless in another of them are left out.
@@ -182,11 +182,6 @@ def _one_of_each(sample: DataFrame) -> DataFrame:
     return sample.withColumn("smallest", smallest("text")).dropDuplicates(["smallest"]).drop("smallest")
 
 
-def _share(most_rows: int, rows: int, seed: int) -> Column:
-    """A condition that about ``most_rows`` of ``rows`` documents meet, all if there are no more."""
-    return seeded_place(seed, F.col("doc_id")) <= min(int(min(1.0, most_rows / max(1, rows)) * 2**63), 2**63 - 1)
-
-
 def train(docs: DataFrame, labels: DataFrame, may_learn: Column, most_rows: int = MOST_TRAINING_ROWS) -> Classifier:
     """Fit the label model on the votes of all documents, and the learned lexicon and the classifier on about ``most_rows`` at most.
 
@@ -197,7 +192,7 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, most_rows: int
     docs = docs.select("doc_id", "text")
     known = stored(labels.where(may_learn & F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "labels")
     # At most about most_rows small rows, so every task may hold them.
-    labelled = docs.join(F.broadcast(known.where(_share(most_rows, known.count(), 3))), "doc_id").select("text", F.col("toxic").cast("double").alias("p"))
+    labelled = docs.join(F.broadcast(known.where(sampled(most_rows, known.count(), 3))), "doc_id").select("text", F.col("toxic").cast("double").alias("p"))
     labelled = stored(_one_of_each(labelled), "labelled")
     learned = np.sort(_informative_words(labelled))
 
@@ -210,7 +205,7 @@ def train(docs: DataFrame, labels: DataFrame, may_learn: Column, most_rows: int
     every = np.unique(patterns)
     posterior = F.create_map(*[F.lit(x) for pair in zip(every.tolist(), model.posterior(every).tolist(), strict=True) for x in pair])
 
-    chosen = docs.where(may_learn & _share(most_rows, int(counts.sum()), 1)).join(known, "doc_id", "left_anti").select("text", votes(learned).alias("votes"))
+    chosen = docs.where(may_learn & sampled(most_rows, int(counts.sum()), 1)).join(known, "doc_id", "left_anti").select("text", votes(learned).alias("votes"))
     guessed = _one_of_each(chosen.select("text", posterior[F.col("votes")].alias("p")))
     sample = stored(labelled.unionByName(guessed), "sample")
     words = np.union1d(learned, _informative_words(sample))
