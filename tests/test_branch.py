@@ -69,3 +69,14 @@ def test_duplicate_lines(spark):
     lines = spark.createDataFrame(rows, BRANCH_LINES_SCHEMA)
     got = sorted((r["sourceFile"][-11:], r["lineNo"], r["kind"], r["originalLineNo"]) for r in branch_duplicate_lines(lines).collect())
     assert got == [("0000001.csv", 3, "repeated_line", 2), ("1_resend.csv"[-11:], 2, "resent_line", 2)]
+
+
+def test_long_quoted_fields_and_line_ends(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerwatch.functions.csv_fields import csv_fields, strip_line_end
+
+    long = 'a,""' * 25_000  # made up: a quoted field far longer than any real one
+    line = spark.createDataFrame([(f'x,"{long}",y\r\r',)], "line string")
+    fields, ended = line.select(csv_fields(F.rtrim("line")), strip_line_end(F.col("line"))).first()
+    assert fields[:2] == ["x", 'a,"' * 25_000] and ended.endswith("y\r") and not ended.endswith("\r\r")

@@ -96,3 +96,28 @@ def test_prefix_reason_only_for_account_and_reason_prefixes():
     assert _prefix_reason("ACC1_MULTIPLE_CITIES_", "ACC2") is None
     assert _prefix_reason("ACC1_", "ACC1`") is None
     assert _prefix_reason("ACC1_MULTIPLE_CITIES_2026", "ACC1_MULTIPLE_CITIES_2027") is None
+
+
+def test_interleaved_appends_never_lose_cells(spark, scratch):
+    import pytest
+
+    store = alert_store.CellStore(spark, scratch + "/race")
+    store.adopt("/a")
+    number, folders = store._current()
+    store._switch_to([*folders, "/b"], after=number)
+    with pytest.raises(OSError):
+        store._switch_to([*folders, "/c"], after=number)
+    assert store.folders() == ["/a", "/b"]
+
+
+def test_rerun_batch_drops_alerts_it_no_longer_raises(spark, scratch):
+    from ledgerwatch.config import HIGH_VALUE, MULTIPLE_CITIES
+    from ledgerwatch.schema import ALERT_SCHEMA
+    from ledgerwatch.sources.alert_table import read_alert_table, write_alert_batch
+
+    def alert(reason):
+        return tuple({"rowKey": reason, "reason": reason, "batchId": 0}.get(f.name) for f in ALERT_SCHEMA.fields)
+
+    for reasons in ((HIGH_VALUE, MULTIPLE_CITIES), (HIGH_VALUE,)):
+        write_alert_batch(spark.createDataFrame([alert(r) for r in reasons], ALERT_SCHEMA), scratch + "/table", batch_id=0)
+    assert [r["reason"] for r in read_alert_table(spark, scratch + "/table").collect()] == [HIGH_VALUE]
