@@ -82,12 +82,14 @@ def wire_fields(df: DataFrame) -> DataFrame:
 
 
 def rejection_problem(payload_text: Column) -> Column:
-    """The first thing wrong with a record, or null for a valid one.
+    """The first thing wrong with a record, or null for one that ``is_valid``.
 
     Order: null_payload (null or empty), not_object, missing_<field> for the
     first null field in wire order, bad_timestamp.
     """
-    return F.when(payload_text.isNull() | (payload_text == ""), F.lit("null_payload")).when(
+    return F.when(is_valid(), F.lit(None).cast("string")).when(
+        payload_text.isNull() | (payload_text == ""), F.lit("null_payload")
+    ).when(
         ~is_json_object(payload_text), F.lit("not_object")
     )
 

@@ -17,15 +17,18 @@ def duplicate_transactions(valid: DataFrame) -> DataFrame:
     payloadText.  ``records`` counts distinct (partition, offset) pairs and
     ``variants`` distinct payload texts.  Distinct counts are evaluated as a
     two-level aggregate (first per id and value, then per id) so a single id
-    with many copies is reduced before the final shuffle.
+    with many copies is reduced before the final shuffle.  Payloads are told
+    apart by their SHA-256 digests, so no payload text is shuffled.
     """
     record_id = F.struct("kafka_partition", "kafka_offset")
+    digest = F.sha2(F.col("payloadText").cast("binary"), 256)
     return (
-        valid.groupBy("transactionId")
+        valid.select("transactionId", "kafka_partition", "kafka_offset", digest.alias("payloadDigest"))
+        .groupBy("transactionId")
         .agg(
             F.count(F.lit(1)).alias("copies"),
             F.countDistinct(record_id).alias("records"),
-            F.countDistinct("payloadText").alias("variants"),
+            F.countDistinct("payloadDigest").alias("variants"),
         )
         .where(F.col("copies") > 1)
     )

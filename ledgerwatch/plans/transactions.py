@@ -144,8 +144,9 @@ def sliding_multiple_withdrawals(spark: SparkSession, data_dir: str, slide: str
 def deduplicated_multiple_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multiple withdrawals counting each transaction id once (earliest partition and offset wins)."""
     wd = filters.withdrawals(tables.valid(spark, data_dir, "kafka_partition", "kafka_offset"))
-    firsts = first_record_per_transaction(wd).select(*VALID_TXN_COLUMNS)
-    return rules.multiple_withdrawals(firsts)
+    # Only what the rule reads goes through the shuffle.
+    counted = wd.select("transactionId", "kafka_partition", "kafka_offset", "accountId", "transactionType", "eventTime", "amount")
+    return rules.multiple_withdrawals(first_record_per_transaction(counted))
 
 
 def multi_rule_windows(spark: SparkSession, data_dir: str) -> DataFrame:

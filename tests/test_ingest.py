@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from ledgerwatch.operators import ingest
+from ledgerwatch.operators import ingest, quality
 from ledgerwatch.functions.timestamps import parse_event_time
 
 from .helpers import topic_rows, txn
@@ -80,6 +80,21 @@ def test_rejected_report_adds_up(spark):
     assert sum(report.values()) + ingest.valid_transactions(rows).count() == rows.count()
 
 
+def test_unquoted_nan_amount_is_valid_everywhere(spark):
+    # A made-up payload whose amount is the bare word NaN, which the parser takes as a number.
+    rows = topic_rows(spark, [txn("T1", "A1", float("nan"), "2026-03-02T10:00:00")])
+    assert ingest.valid_transactions(rows).count() == 1
+    assert ingest.rejected_message_report(rows).count() == 0
+
+
+def test_duplicate_transactions_by_hand(spark):
+    # Made-up records: T1 was sent twice alike and once changed, its first record was exported twice; T2 came once.
+    rows = [("T1", 0, 1, "a"), ("T1", 0, 1, "a"), ("T1", 0, 2, "a"), ("T1", 1, 1, "b"), ("T2", 0, 3, "c")]
+    valid = spark.createDataFrame(rows, "transactionId string, kafka_partition int, kafka_offset bigint, payloadText string")
+    found = quality.duplicate_transactions(valid)
+    assert [tuple(r) for r in found.collect()] == [("T1", 4, 3, 2)]
+
+
 def test_decode_round_trip(spark):
     # Made-up payloads, including decomposed Unicode and Devanagari text.
     cases = [txn("T1", "A1", 1, "2026-03-02T10:00:00", location="Nellūru"), "", None, "कोलवड़ी"]
