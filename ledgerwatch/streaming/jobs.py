@@ -228,12 +228,11 @@ class FeedSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            sample = batch.orderBy(*TXN_FIELDS).take(self.console_rows)
-            if not sample:
+            if not batch.take(1):
                 return
             batch.write.mode("overwrite").parquet(f"{self.table_root}/batchId={batch_id}")
             if self.show:
-                batch.sparkSession.createDataFrame(sample, batch.schema).show(self.console_rows, truncate=False)
+                batch.orderBy(*TXN_FIELDS).limit(self.console_rows).show(self.console_rows, truncate=False)
         finally:
             batch.unpersist()
 
