@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwatch.llm.common import sampled, stored
-from ledgerwatch.llm.hashing import hash_words, text_slices, token_hashes
+from ledgerwatch.llm.hashing import hash_words, mix, text_slices, token_hashes
 
 # Insults by kind, in the languages of the corpus.  Words that are common and harmless in another of them are left out.
 LEXICONS = {
@@ -38,6 +38,10 @@ VOTERS = [*LEXICONS, "addressed", "several", "learned", "learned several"]
 MOST_TRAINING_ROWS = 20_000
 MOST_WORDS = 1000
 LEAST_DOCUMENTS = 4
+# Near copies agree in all smallest hashes of a band: with 90 % of their shingles in common 9 in 10 pairs do in one of the bands, with half of them 1 in 60.
+SHINGLE_WORDS = 3
+BANDS = 4
+BAND_HASHES = 8
 
 
 def _lowered(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
@@ -170,16 +174,45 @@ def _informative_words(sample: DataFrame) -> np.ndarray:
     return np.array([r["word"] for r in best.collect()], np.int64).view(np.uint64)
 
 
+def _signature(texts: pa.Array) -> pa.Array:
+    """For each text a hash of all its words in order, then one of ``BAND_HASHES`` smallest shingle hashes for each band.
+
+    Two texts agree in a band with the probability of their shingles' overlap to the power ``BAND_HASHES``.
+    """
+    random = np.random.default_rng(7).integers(1, 1 << 63, (BANDS, BAND_HASHES, 2), np.uint64) | np.uint64(1)
+    out = np.zeros((len(texts), 1 + BANDS), np.uint64)
+    for start, _, tokens, rows in _lowered(texts):
+        if not len(tokens):
+            continue
+        first = np.flatnonzero(np.append(True, rows[1:] != rows[:-1]))
+        place = np.arange(len(tokens)) - np.repeat(first, np.diff(np.append(first, len(tokens))))
+        own = start + rows[first]
+        out[own, 0] = np.add.reduceat(mix(tokens + mix(place.astype(np.uint64) + np.uint64(1))), first)
+        shingles = tokens.copy()
+        for ahead in range(1, SHINGLE_WORDS):  # the last shingles of a text are shorter
+            same = rows[ahead:] == rows[:-ahead]
+            shingles[:-ahead][same] += mix(tokens[ahead:][same] + np.uint64(ahead))
+        for band, pairs in enumerate(random, 1):
+            for flip, factor in pairs:
+                out[own, band] = mix(out[own, band] + np.minimum.reduceat(mix((shingles ^ flip) * factor), first))
+    return pa.ListArray.from_arrays(np.arange(0, out.size + 1, 1 + BANDS, dtype=np.int32), pa.array(out.view(np.int64).ravel()))
+
+
 def _one_of_each(sample: DataFrame) -> DataFrame:
-    """Thin out copies and near copies, whose rare words would pass for toxic ones: of texts with one smallest word hash, keep one."""
-    @F.arrow_udf("bigint")
-    def smallest(texts: pa.Array) -> pa.Array:
-        out = np.full(len(texts), ~np.uint64(0))
-        for start, _, tokens, rows in _lowered(texts):
-            np.minimum.at(out, start + rows, tokens)
-        return pa.array(out.view(np.int64))
-
-    return sample.withColumn("smallest", smallest("text")).dropDuplicates(["smallest"]).drop("smallest")
+    """Thin out copies and near copies, whose rare words would pass for toxic ones; ``sample``: ``text, p``.
+
+    Texts of the same words become one with their mean ``p``.  Of near copies,
+    one stays on each side of ``p`` = 0.5, since what sets a toxic text apart
+    from its clean near copy is worth learning.
+    """
+    signature = F.arrow_udf(_signature, "array<bigint>")
+    texts = stored(sample.groupBy(signature("text").alias("signature")).agg(F.min("text").alias("text"), F.avg("p").alias("p")), "texts")
+    # The sample is bounded, so every task may hold its hashes.
+    bands = texts.select(F.col("signature")[0].alias("whole"), (F.col("p") >= 0.5).alias("toxic"), F.posexplode(F.slice("signature", 2, BANDS)).alias("band", "hash"))
+    alike = ["toxic", "band", "hash"]
+    first = bands.groupBy(*alike).agg(F.min("whole").alias("first"), F.count("*").alias("n")).where("n > 1")
+    later = bands.join(F.broadcast(first), alike).where("whole > first").select("whole").distinct()
+    return texts.join(F.broadcast(later), F.col("signature")[0] == F.col("whole"), "left_anti").select("text", "p")
 
 
 def train(docs: DataFrame, labels: DataFrame, may_learn: Column, most_rows: int = MOST_TRAINING_ROWS) -> Classifier:

@@ -95,6 +95,22 @@ def test_toxicity_finds_held_out_documents(spark, odd, empty):
     assert toxicity.train(empty, docs.select("doc_id", F.lit(None).cast("int").alias("toxic")), F.lit(True)).intercept == 0
 
 
+def test_toxicity_learns_from_every_text_but_copies(spark):
+    # Made-up texts: unrelated ones with common words, and copies of the first two.
+    rng = random.Random(11)
+    texts = [" ".join(rng.choices(WORDS, k=120)) + "." for _ in range(200)]
+    rows = [(t, float(i % 2)) for i, t in enumerate(texts)] + [(None, 0.0), ("", 0.0)]
+    rows += [(texts[0].upper().replace(" ", "\n"), 0.0)] * 2 + [(texts[0], 1.0)]  # a mean of 1/4
+    rows += [(texts[1] + " end", 1.0), (texts[1] + " stop", 0.0)]
+    kept = toxicity._one_of_each(spark.createDataFrame(rows, "text string, p double")).collect()
+    labels = defaultdict(list)
+    for r in kept:
+        labels[" ".join((r["text"] or "").lower().split()).removesuffix(" end").removesuffix(" stop")].append(r["p"])
+    assert set(labels) == {*texts, ""}
+    assert labels[texts[0]] == [0.25] and sorted(labels[texts[1]]) == [0.0, 1.0]
+    assert all(len(p) == 1 for t, p in labels.items() if t != texts[1])
+
+
 def test_label_model_joins_voters_that_err_together():
     rng = np.random.default_rng(0)
     y = rng.random(20_000) < 0.3
