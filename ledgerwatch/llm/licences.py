@@ -9,12 +9,15 @@ names the licence and takes its sentences.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The sentences that follow a GNU licence's header and name it again.
+_MORE = r"(?:see|received a copy of) the gnu {} public licen[sc]e(?: for more details|,? (?:version (?P<{}>\d(?:\.\d)?),? )?along with)"
 # Known licence sentences as patterns over lower-case words; the first that fits a sentence names it.
 SENTENCES = {
     "apache-2": r"licensed under the apache license,? version 2(\.0)?\b",
@@ -24,6 +27,9 @@ SENTENCES = {
     "mit-name": r"\b(released|licensed|distributed|available) under (the )?(terms of the )?mit licen[sc]e",
     "mit-grant": r"permission is hereby granted, free of charge, to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice shall be included",
+    "lgpl-more": _MORE.format("(lesser|library) general", "lgpl_more"),
+    "agpl-more": _MORE.format("affero general", "agpl_more"),
+    "gpl-more": _MORE.format("general", "gpl_more"),
     "lgpl": r"gnu (lesser|library) general public licen[sc]e(.*version (?P<lgpl>\d(\.\d)?))?",
     "agpl": r"gnu affero general public licen[sc]e(.*version (?P<agpl>\d))?",
     "gpl-later": r"gnu general public licen[sc]e.*version (?P<later>\d).*(or|and) (\(at your option\) )?any later version",
@@ -50,10 +56,13 @@ RULES = [
     ("bsd-grant bsd-source bsd-binary bsd-endorse asis?", "BSD-3-Clause"),
     ("bsd-grant bsd-source bsd-binary asis?", "BSD-2-Clause"),
     ("isc-grant asis?", "ISC"),
-    ("agpl", "AGPL-{agpl}"),
-    ("lgpl", "LGPL-{lgpl}"),
-    ("gpl-later", "GPL-{later}+"),
-    ("gpl", "GPL-{gpl}"),
+    ("agpl agpl-more? agpl-more?", "AGPL-{agpl}"),
+    ("agpl-more agpl-more?", "AGPL-{agpl_more}"),
+    ("lgpl lgpl-more? lgpl-more?", "LGPL-{lgpl}"),
+    ("lgpl-more lgpl-more?", "LGPL-{lgpl_more}"),
+    ("gpl-later gpl-more? gpl-more?", "GPL-{later}+"),
+    ("gpl gpl-more? gpl-more?", "GPL-{gpl}"),
+    ("gpl-more gpl-more?", "GPL-{gpl_more}"),
     ("mpl", "MPL-{mpl}"),
     ("cc", "CC-{cc}{terms}{cc_version}"),
     ("unlicense", "Unlicense"),
@@ -62,13 +71,33 @@ RULES = [
 # Every pattern above holds one of these, so a sentence without any needs no closer look.
 ANCHOR = re.compile(r"licen[sc]e|permission|permitted|redistributions|endorse|creative commons|under (?:an? |the )?cc|as is|rights reserved|unencumbered|agreed to in writing", re.I)
 _KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
-_END = re.compile(r"[.!?;:][\"')\]]*\s+(?=[^a-z\s])|\n\s*\n|\n(?=\s*(?:[*#/-]|\d+\.)\s)")
+# A stop before a new start, an empty line, or a list item; "v. 2.0", "version / 2." and "SPDX-License-Identifier: MIT" go on.
+_END = re.compile(r"""(?<!dentifier)[.!?;:](?!(?:(?<=\b[vV]\.)|(?<=\b[vV]er\.)|(?<=\b[vV]ers\.))\s+\d)["')\]]*\s+(?=[^a-z\s])
+                      |\n\s*\n|\n(?=\s*[*\#/;-]+\s)|(?<![vV]ersion)(?<!\b[vV]\.)\n(?=\s*\d+\.\s)""", re.X)
+_MARKED_LINE = re.compile(r"^([ \t]*)(/?\*+(?=\s)|//+|#+|;+|--+).*$", re.M)
 _RULES = [([(p.rstrip("?"), p.endswith("?")) for p in sequence.split()], name) for sequence, name in RULES]
 
 
+def without_marks(text: str) -> str:
+    """The text with spaces for the marks of comment lines that go on from the line before; all else keeps its place.
+
+    A star is such a mark after ``/*`` or one space, and else a list item.
+    """
+    parts, done, last, line_end = [], 0, "", -2
+    for line in _MARKED_LINE.finditer(text):
+        indent, mark = line.groups()
+        before = last if line.start() == line_end + 1 else ""
+        last = mark[-1] if mark[0] != "*" or indent == " " or before == "*" else ""
+        if last and last == before:
+            parts += [text[done:line.start(2)], " " * len(mark)]
+            done = line.end(2)
+        line_end = line.end()
+    return "".join([*parts, text[done:]])
+
+
 def normalised(sentence: str) -> str:
     """Lower case, without comment marks, in single spaces."""
-    return " ".join(re.sub(r"^[\s*#/;-]+|\n[\s*#/;-]+", " ", sentence).lower().split())
+    return " ".join(re.sub(r"^[\s*#/;-]+|(?:\s[*#/]+\s*)?\n[\s*#/;-]*", " ", sentence).lower().split())
 
 
 def licence_sentences(text: str | None) -> list[tuple[str, dict[str, str], str]]:
@@ -76,7 +105,7 @@ def licence_sentences(text: str | None) -> list[tuple[str, dict[str, str], str]]
     if not text or not ANCHOR.search(text):
         return []
     found, start = [], 0
-    for end in [*(m.end() for m in _END.finditer(text)), len(text)]:
+    for end in [*(m.end() for m in _END.finditer(without_marks(text))), len(text)]:
         sentence, start = text[start:end], end
         if ANCHOR.search(sentence):
             plain = normalised(sentence)
@@ -105,8 +134,8 @@ def licences(text: str | None) -> list[tuple[str, list[str], str]]:
     while i < len(names):
         for sequence, licence in _RULES:
             if n := _matched(sequence, names[i:]):
-                parts = {k: v for _, own, _ in sentences[i:i + n] for k, v in own.items()}
-                name = re.sub(r"[ -]+", "-", licence.format(**parts)).strip("-")
+                parts = {k: v for _, own, _ in reversed(sentences[i:i + n]) for k, v in own.items() if v}
+                name = re.sub(r"[ -]+", "-", licence.format_map(defaultdict(str, parts))).strip("-")
                 found.append((name if licence.startswith("{") else name.replace("attribution", "by").replace("zero", "0"), names[i:i + n], sentences[i][2]))
                 i += n
                 break

@@ -156,3 +156,55 @@ def test_licences(odd, empty):
            " 2. Redistributions in binary form must reproduce the above copyright notice.\n")
     assert [name for name, _, _ in licences.licences(bsd)] == ["BSD-2-Clause"]
     assert licences.scan(odd).count() == 0 and licences.scan(empty).count() == 0
+
+
+HEADERS = {
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.""",
+    "GPL-3+": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS.""",
+}
+
+
+def test_licence_headers_in_prose_and_comments():
+    for licence, header in HEADERS.items():
+        lines = header.split("\n")
+        for text in (header, header.replace("\n", "\r\n"), "/*\n" + "\n".join(f" * {x}".rstrip() for x in lines) + "\n */\nint x;", "\n".join(f" * {x}" for x in lines),
+                     "/**\n" + "\n".join(f"\t* {x}" for x in lines) + "\n\t*/", *("\n".join(f"{mark} {x}".rstrip() for x in lines) + "\ncode()" for mark in ("#", "//", ";;", "--"))):
+            assert [name for name, _, _ in licences.licences(text)] == [licence], text
+    listed = "Parts:\n* GNU General Public License\n* Mozilla Public License, version 1.1\n* Released under the MIT License\n"
+    assert [name for name, _, _ in licences.licences(listed)] == ["GPL", "MPL-1.1", "MIT"]
+    assert [name for name, _, _ in licences.licences("# SPDX-License-Identifier: MIT\nimport os")] == ["mit"]
