@@ -69,26 +69,29 @@ RULES = [
     ("reserved", "All rights reserved"),
 ]
 # Every pattern above holds one of these, so a sentence without any needs no closer look.
-ANCHOR = re.compile(r"licen[sc]e|permission|permitted|redistributions|endorse|creative commons|under (?:an? |the )?cc|as is|rights reserved|unencumbered|agreed to in writing", re.I)
+_ANCHORS = r"licen[sc]e|permission|permitted|redistributions|endorse|creative commons|under (?:an? |the )?cc|as is|rights reserved|unencumbered|agreed to in writing"
+# In raw text, line breaks and comment marks may stand for a space.
+ANCHOR = re.compile(_ANCHORS.replace(" ", r"[\s*#/;-]+"), re.I)
 _KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
 # A stop before a new start, an empty line, or a list item; "v. 2.0", "version / 2." and "SPDX-License-Identifier: MIT" go on.
 _END = re.compile(r"""(?<!dentifier)[.!?;:](?!(?:(?<=\b[vV]\.)|(?<=\b[vV]er\.)|(?<=\b[vV]ers\.))\s+\d)["')\]]*\s+(?=[^a-z\s])
                       |\n\s*\n|\n(?=\s*[*\#/;-]+\s)|(?<![vV]ersion)(?<!\b[vV]\.)\n(?=\s*\d+\.\s)""", re.X)
-_MARKED_LINE = re.compile(r"^([ \t]*)(/?\*+(?=\s)|//+|#+|;+|--+).*$", re.M)
+_MARKED_LINE = re.compile(r"^([ \t]*)(/?\*+(?=\s)|//+|#+|;+|--+)[ \t]*(.?).*$", re.M)
 _RULES = [([(p.rstrip("?"), p.endswith("?")) for p in sequence.split()], name) for sequence, name in RULES]
 
 
 def without_marks(text: str) -> str:
     """The text with spaces for the marks of comment lines that go on from the line before; all else keeps its place.
 
-    A star is such a mark after ``/*`` or one space, and else a list item.
+    A star is such a mark after ``/*`` or one space, and else a list item.  After
+    code or text, a comment line goes on from it if it begins in lower case.
     """
     parts, done, last, line_end = [], 0, "", -2
     for line in _MARKED_LINE.finditer(text):
-        indent, mark = line.groups()
+        indent, mark, start = line.groups()
         before = last if line.start() == line_end + 1 else ""
         last = mark[-1] if mark[0] != "*" or indent == " " or before == "*" else ""
-        if last and last == before:
+        if last and (last == before or start.islower() and not mark.startswith("/*")):
             parts += [text[done:line.start(2)], " " * len(mark)]
             done = line.end(2)
         line_end = line.end()

@@ -208,3 +208,15 @@ def test_licence_headers_in_prose_and_comments():
     listed = "Parts:\n* GNU General Public License\n* Mozilla Public License, version 1.1\n* Released under the MIT License\n"
     assert [name for name, _, _ in licences.licences(listed)] == ["GPL", "MPL-1.1", "MIT"]
     assert [name for name, _, _ in licences.licences("# SPDX-License-Identifier: MIT\nimport os")] == ["mit"]
+
+
+def test_licence_notices_wrapped_anywhere():
+    notices = {"All rights reserved.": "All-rights-reserved", "Available under Creative Commons BY 4.0.": "CC-by-4.0", "Released under the CC BY 4.0.": "CC-by-4.0",
+               "This is free and unencumbered software released into the public domain.": "Unlicense"}
+    for notice, licence in notices.items():
+        for first, gap in (("", "  "), ("", "\n"), ("", "\r\n"), ("/* ", "\n * "), ("# ", "\n# "), ("// ", "\n// "), ("", "\t")):
+            for i in range(1, len(notice.split())):
+                words = notice.split()
+                text = first + "Photos by the author. " + " ".join(words[:i]) + gap + " ".join(words[i:])
+                assert [name for name, _, _ in licences.licences(text)] == [licence], text
+    assert [name for name, _, _ in licences.licences("int x; /* All rights\n * reserved. */")] == ["All-rights-reserved"]
