@@ -235,6 +235,7 @@ class CellStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._last_read: int | None = None
         jvm = spark._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
@@ -294,7 +295,7 @@ class CellStore:
         self._switch_to([folder])
 
     def read(self) -> DataFrame:
-        folders = self.folders()
+        self._last_read, folders = self._current()
         if not folders:
             return self.spark.createDataFrame([], ALERT_CELLS_SCHEMA)
         return self.spark.read.schema(ALERT_CELLS_SCHEMA).parquet(*folders)
@@ -309,10 +310,13 @@ class CellStore:
         data.sortWithinPartitions("row_key", "family", "qualifier", "cell_ts").write.mode("errorifexists").parquet(folder)
 
     def rewrite(self, cells: DataFrame, files: int | None = None) -> str:
-        """Write ``cells`` as the store's only folder, sorted by key, then switch to it."""
+        """Write ``cells`` as the store's only folder, sorted by key, then switch to it.
+
+        Raises if the store has changed since ``read``, as the new cells would be lost.
+        """
         folder = self._new_folder()
         self._write(cells, folder, files)
-        self._switch_to([folder])
+        self._switch_to([folder], after=self._last_read)
         return folder
 
     def append(self, cells: DataFrame) -> str:

@@ -110,6 +110,23 @@ def test_interleaved_appends_never_lose_cells(spark, scratch):
     assert store.folders() == ["/a", "/b"]
 
 
+def test_rewrite_never_drops_cells_appended_meanwhile(spark, scratch):
+    import pytest
+
+    def cell(key):
+        return spark.sql(f"SELECT '{key}' row_key, 'fraud' family, 'reason' qualifier, 'x' cell_value, TIMESTAMP'2024-01-01' cell_ts")
+
+    store = alert_store.CellStore(spark, scratch + "/compacted")
+    store.append(cell("a"))
+    cells = store.read()
+    alert_store.CellStore(spark, scratch + "/compacted").append(cell("b"))
+    with pytest.raises(OSError):
+        store.rewrite(cells)
+    assert {r["row_key"] for r in store.read().collect()} == {"a", "b"}
+    store.rewrite(store.read())
+    assert {r["row_key"] for r in store.read().collect()} == {"a", "b"}
+
+
 def test_rerun_batch_drops_alerts_it_no_longer_raises(spark, scratch):
     from ledgerwatch.config import HIGH_VALUE, MULTIPLE_CITIES
     from ledgerwatch.schema import ALERT_SCHEMA
