@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwatch.llm import importance, licences, mixing, packing, quality_rules, sharding, simhash, token_files, toxicity, vector_search
+from ledgerwatch.llm import alignment, importance, lexical_search, licences, line_dedup, mixing, packing, quality_rules, sharding, simhash, token_files, toxicity, vector_search
 from ledgerwatch.llm.common import read_table
 from ledgerwatch.session import new_work_dir
 
@@ -20,8 +20,8 @@ LANGUAGE_WEIGHTS = {"en": 2.0}
 LONG_TEXT = 8000
 
 
-def tokenizer_path() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def tree_levels() -> dict[str, Column]:
@@ -91,3 +91,20 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality_rules.judge(docs.select("doc_id", "text"), rules).select(
         "row.doc_id", *[s[c].alias(c) for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         quality_rules.base_failed(s).alias("base_failed"), "kept")
+
+
+def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's alignment between two tokenizers, with the corpus counts of its linked id pairs."""
+    aligned = alignment.align_documents(read_table(spark, folder, "documents"), tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+    return aligned.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test items."""
+    return lexical_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's lines, those dropped because three or more documents share them, and the digest of what stays."""
+    cleaned = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))

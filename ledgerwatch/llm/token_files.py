@@ -35,7 +35,7 @@ MANIFEST_SCHEMA = "part int, file string, n_documents bigint, n_tokens bigint"
 INDEX_SCHEMA = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64())])
 
 
-def _opened(path: str) -> tuple[fs.FileSystem, str]:
+def opened(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
@@ -43,7 +43,7 @@ class _ShardWriter:
     """Write one shard in record batches, holding no more than one batch of ids."""
 
     def __init__(self, stem: str, length: int, id_type: np.dtype):
-        files, at = _opened(stem)
+        files, at = opened(stem)
         files.create_dir(posixpath.dirname(at), recursive=True)
         self.length, self.id_type = length, id_type
         schema = pa.schema([("tokens", pa.list_(pa.from_numpy_dtype(id_type), length)), ("mask", pa.list_(pa.bool_(), length))])
@@ -90,7 +90,7 @@ class Shard:
     """Random access to one shard."""
 
     def __init__(self, stem: str):
-        files, at = _opened(stem)
+        files, at = opened(stem)
         local = isinstance(files, fs.LocalFileSystem)
         self.tokens, self.documents = (
             pa.ipc.open_file(pa.memory_map(f"{at}.{kind}.arrow") if local else files.open_input_file(f"{at}.{kind}.arrow"))

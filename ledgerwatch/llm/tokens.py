@@ -25,7 +25,7 @@ _DOUBLE_SPACE = re.compile(r" (?=\s)")
 _WORD_START = regex.compile(r"(?= \S)")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     shown = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = [b for b in range(256) if b not in set(shown)]
@@ -42,7 +42,7 @@ class _PieceIds(dict):
     def __init__(self, model):
         super().__init__()
         self.tokenize = model.tokenize
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= MOST_CACHED:
@@ -67,13 +67,15 @@ class Encoder:
 
     A text that holds one of the file's special tokens, and every text under a
     tokenizer that is not a plain byte-level BPE, goes to the library whole.
+    With ``special_as_text`` the special tokens' strings are ordinary text.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = special_as_text
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
-        self.special = [t["content"] for t in spec.get("added_tokens") or []]
+        self.special = [] if special_as_text else [t["content"] for t in spec.get("added_tokens") or []]
         before, model = spec.get("pre_tokenizer") or {}, spec["model"]
         self.plain = (before.get("type") == "ByteLevel" and not before.get("add_prefix_space") and before.get("use_regex", True)
                       and spec.get("normalizer") is None and spec.get("truncation") is None and spec.get("padding") is None and model.get("type") == "BPE"
