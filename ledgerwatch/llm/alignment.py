@@ -19,12 +19,10 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-import regex
 import sentencepiece
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -36,12 +34,8 @@ from ledgerwatch.llm.tokens import Encoder, byte_letters
 BLOCK_DOCUMENTS = 1 << 16
 BLOCK_LINKS = 2_000_000
 ID_BITS = 23
-MOST_CACHED = 250_000
+MOST_CACHED = 400_000
 LONGEST_CACHED = 64
-
-_SPACE_BEFORE_SPACE = re.compile(r" (?=\s|\Z)")
-# Tokens of both vocabularies begin at a single space before a word.
-_WORD_START = regex.compile(r"(?<! )(?= \S)")
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
 
 DOCUMENT_FIELDS = [("doc_id", pa.int64()), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("groups_sha256", pa.string())]
@@ -51,67 +45,84 @@ INDEX_DDL = ("block bigint, pair bigint, plane int, dense boolean, bits binary,
              "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, groups_sha256 string")
 
 
-class Aligner(dict):
-    """How pieces of text align, kept by piece: A ids, B ids, groups, their text and the linked pairs.
-
-    A piece whose bytes either vocabulary does not give back has None.
-    """
+class WordPieces(dict):
+    """SentencePiece ids of words as little-endian unsigned 32-bit integers, filled on demand."""
 
-    def __init__(self, a_path: str, b_path: str):
+    def __init__(self, path: str):
         super().__init__()
-        self.a = Encoder(a_path, special_as_text=True)
-        self.b = sentencepiece.SentencePieceProcessor(model_file=b_path)
-        byte_of = {letter: byte for byte, letter in byte_letters().items()}
-        self.a_bytes = {i: bytes(map(byte_of.__getitem__, t)) if byte_of.keys() >= set(t) else t.encode()
-                        for t, i in self.a.tokenizer.get_vocab().items()}
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes.fromhex(m[1]) if (m := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces]
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.pieces = [self.model.id_to_piece(i) for i in range(self.model.get_piece_size())]
         # With a piece that goes on after a word's end, words could not be encoded one by one.
-        self.by_word = not any("▁" in p.lstrip("▁") for p in pieces)
-        if max(len(pieces), self.a.tokenizer.get_vocab_size()) > 1 << ID_BITS:
-            raise ValueError(f"a vocabulary has more than 2^{ID_BITS} ids")
+        self.by_word = not any("▁" in p.lstrip("▁") for p in self.pieces)
 
-    def __missing__(self, piece: str) -> tuple | None:
-        found = self._align(piece)
-        if len(piece) <= LONGEST_CACHED:
+    def __missing__(self, word: str) -> bytes:
+        found = np.array(self.model.encode(word), "<u4").tobytes()
+        if len(word) <= LONGEST_CACHED:
             if len(self) >= MOST_CACHED:
                 self.clear()
-                self.a.ids.clear()
-            self[piece] = found
+            self[word] = found
         return found
 
-    def _align(self, piece: str) -> tuple | None:
-        a = np.frombuffer(self.a.encode(piece), "<u4").tolist()
-        b = self.b.encode(piece[1:])  # the model adds the space
-        a_parts, b_parts = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_parts) == b"".join(b_parts) == piece.encode():
-            return None
-        b_ends = {end: i for i, end in enumerate(accumulate(map(len, b_parts)), 1)}
-        groups, pairs, a_from, b_from = [], [], 0, 0
-        for i, end in enumerate(accumulate(map(len, a_parts)), 1):
-            if j := b_ends.get(end):
-                groups.append(f"{','.join(map(str, a[a_from:i]))}|{','.join(map(str, b[b_from:j]))}")
-                pairs.append(a[i - 1] << ID_BITS | b[j - 1])
-                a_from, b_from = i, j
-        return len(a), len(b), len(groups), ";".join(groups), np.array(pairs, "<i8").tobytes()
-
-    def align(self, text: str | None) -> tuple[int, int, int, str, bytes]:
+    def encode(self, text: str) -> bytes:
+        if self.by_word and "  " not in text and text[0] != " " != text[-1]:
+            return b"".join(map(self.__getitem__, text.split(" ")))
+        return np.array(self.model.encode(text), "<u4").tobytes()
+
+
+class Joiner:
+    """Byte strings that are joined by their numbers, thousands at a time."""
+
+    def __init__(self, strings: list[bytes]):
+        self.bytes = np.frombuffer(b"".join(strings), np.uint8)
+        self.lengths = np.array(list(map(len, strings)), np.int32)
+        self.starts = np.cumsum(self.lengths, dtype=np.int32) - self.lengths
+
+    def join(self, numbers: np.ndarray) -> bytes:
+        lengths = self.lengths[numbers]
+        ends = np.cumsum(lengths, dtype=np.int32)
+        places = np.repeat(self.starts[numbers] - (ends - lengths), lengths)
+        places += np.arange(len(places), dtype=np.int32)
+        return self.bytes[places].tobytes()
+
+
+class Aligner:
+    """The alignment of a text under two vocabularies."""
+
+    def __init__(self, a_path: str, b_path: str):
+        self.a = Encoder(a_path, special_as_text=True)
+        self.b = WordPieces(b_path)
+        byte_of = {letter: byte for byte, letter in byte_letters().items()}
+        a_tokens = [self.a.tokenizer.id_to_token(i) or "" for i in range(self.a.tokenizer.get_vocab_size())]
+        pieces = self.b.pieces
+        if max(len(pieces), len(a_tokens)) > 1 << ID_BITS:
+            raise ValueError(f"a vocabulary has more than 2^{ID_BITS} ids")
+        self.a_bytes = Joiner([bytes(map(byte_of.__getitem__, t)) if byte_of.keys() >= set(t) else t.encode() for t in a_tokens])
+        self.b_bytes = Joiner([bytes.fromhex(m[1]) if (m := _BYTE_PIECE.fullmatch(p)) else p.replace("▁", " ").encode() for p in pieces])
+        # Each id as text, before a further id of its group and as the last one.
+        self.shown = Joiner([b"%d%c" % (i, mark) for ids, last in ((a_tokens, b"|"), (pieces, b";")) for i in range(len(ids)) for mark in (b",", last)])
+        self.first_b = 2 * len(a_tokens)
+
+    def align(self, text: str | None) -> tuple[int, int, int, bytes, bytes]:
         """Numbers of A ids, B ids and groups, the groups as text, and the linked pairs as 64-bit integers."""
-        nothing = 0, 0, 0, "", b""
+        nothing = 0, 0, 0, b"", b""
         if not text:
             return nothing
-        text = " " + text
-        if not self.by_word:
-            return self._align(text) or nothing
-        if "\0" in text or _SPACE_BEFORE_SPACE.search(text):
-            pieces = [p for p in _WORD_START.split(text) if p]
-        else:  # the same pieces, found faster
-            pieces = text.replace(" ", "\0 ").split("\0")[1:]
-        found = [self[p] for p in pieces]
-        if None in found:
+        spaced = " " + text
+        a, b = (np.frombuffer(ids, "<u4").astype(np.int64) for ids in (self.a.encode(spaced), self.b.encode(text)))  # B adds the space itself
+        if not spaced.encode() == self.a_bytes.join(a) == self.b_bytes.join(b):
             return nothing
-        n_a, n_b, n_groups, groups, pairs = zip(*found, strict=True)
-        return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(pairs)
+        a_ends, b_ends = np.cumsum(self.a_bytes.lengths[a]), np.cumsum(self.b_bytes.lengths[b])
+        near = np.searchsorted(b_ends, a_ends)
+        a_last = b_ends[near] == a_ends
+        b_last = np.zeros(len(b), bool)
+        b_last[near[a_last]] = True
+        a_stops, b_stops = np.flatnonzero(a_last) + 1, np.flatnonzero(b_last) + 1
+        # A group's B ids follow all A ids up to its end; its A ids follow all B ids of earlier groups.
+        order = np.empty(len(a) + len(b), np.int64)
+        order[np.arange(len(a)) + np.append(0, b_stops)[np.cumsum(a_last) - a_last]] = 2 * a + a_last
+        order[np.arange(len(b)) + a_stops[np.cumsum(b_last) - b_last]] = self.first_b + 2 * b + b_last
+        groups = self.shown.join(order)[:-1]
+        return len(a), len(b), len(a_stops), groups, (a[a_stops - 1] << ID_BITS | b[b_stops - 1]).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -185,7 +196,7 @@ def build_index(docs: DataFrame, a_path: str, b_path: str, block_links: int = BL
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 n_a, n_b, n_groups, groups, pairs = align(text.as_py())
-                rows.append((doc_id, n_a, n_b, n_groups, hashlib.sha256(groups.encode()).hexdigest() if groups else ""))
+                rows.append((doc_id, n_a, n_b, n_groups, hashlib.sha256(groups).hexdigest() if groups else ""))
                 links.append(pairs)
                 n += n_groups
                 if n >= block_links or len(rows) == BLOCK_DOCUMENTS:
