@@ -14,8 +14,8 @@ the number of tasks.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ from ledgerwatch.llm.common import stored
 TOP = 10
 LENGTH_SHARE = 90
 BLOCK_BYTES = 16 << 20
-SCORED_AT_ONCE = 1 << 20
+SCORES_AT_ONCE = 1 << 17
 
 # Letters and digits, with A to Z in lower case, and all bytes of other characters; any other byte ends a term.
 _TERM_BYTES = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256)).lower()
@@ -68,6 +68,7 @@ def bags(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
     A bag has the vocabulary's terms with their counts, both as 32-bit integers, in the order of the terms.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("n", pa.int64()), ("bag", pa.binary())])
+    unknown = len(numbers)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -75,8 +76,9 @@ def bags(docs: DataFrame, numbers: dict[bytes, int]) -> DataFrame:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
                 found = terms(text.as_buffer().to_pybytes()) if text.is_valid else ()
                 if found:
-                    held = Counter(filter(None.__ne__, map(numbers.get, found)))
-                    rows.append((doc_id, len(found), np.array(sorted(held.items()), "<u4").tobytes()))
+                    held, times = np.unique(np.fromiter(map(numbers.get, found, repeat(unknown)), np.int64, len(found)), return_counts=True)
+                    known = held < unknown
+                    rows.append((doc_id, len(found), np.column_stack((held[known], times[known])).astype("<u4").tobytes()))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema)
 
@@ -119,7 +121,7 @@ def best_classes(classes: DataFrame, items: Items, weights: np.ndarray, top: int
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = pa.Table.from_batches([], schema)
         least = np.ones(n_items, np.int64)  # the score that a class needs
-        rows_at_once = max(1, SCORED_AT_ONCE // n_items)
+        rows_at_once = max(1, SCORES_AT_ONCE // n_items)
         for whole in batches:
             for start in range(0, len(whole), rows_at_once):
                 part = whole.slice(start, rows_at_once)
