@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 # time of day) is rejected before Spark's lenient cast sees it.
 EVENT_TIME_PATTERN = (
     r"^[0-9]{4}(-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
-    r"(\.[0-9]+)?([+-][0-9]{2}:[0-9]{2}|Z)?)?)?$"
+    r"(\.[0-9]+)?([+-][0-9]{2}:[0-9]{2}|Z)?)?)?\z"
 )
 
 # Window start as it appears in row keys and stored cells: 2026-09-22 17:55:00.0
@@ -46,5 +46,5 @@ def parse_stored_time(text: Column) -> Column:
 
 def parse_instant(text: Column) -> Column:
     """An ISO-8601 instant such as 2026-02-04T04:51:14.500Z; null if it does not parse."""
-    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})$"
+    pattern = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
     return F.when(text.rlike(pattern), F.try_to_timestamp(text))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..config import HIGH_VALUE, MULTIPLE_CITIES, MULTIPLE_WITHDRAWALS, REPEATED_FAILED_PIN
 from ..functions.keys import alert_row_key
 from ..functions.timestamps import instant_text, window_key_text
-from ..schema import ALERT_COLUMNS, ALERT_SCHEMA, FRAUD_FAMILY, TRANSACTION_FAMILY
+from ..schema import ALERT_COLUMNS, ALERT_SCHEMA, FRAUD_FAMILY, TRANSACTION_FAMILY, TXN_FIELDS
 
 _TYPES = {f.name: f.dataType for f in ALERT_SCHEMA.fields}
 
@@ -28,13 +28,9 @@ def detected_at_literal(detected_at: _dt.datetime | None) -> Column:
     return F.lit(when).cast("timestamp")
 
 
-def _as_alert(df: DataFrame, present: dict[str, Column], extra: tuple[str, ...] = ()) -> DataFrame:
-    """Project to the alert layout; ``extra`` input columns are carried after it."""
-    cols = []
-    for name in ALERT_COLUMNS:
-        expr = present.get(name, F.lit(None))
-        cols.append(expr.cast(_TYPES[name]).alias(name))
-    return df.select(*cols, *extra)
+def _alert_columns(present: dict[str, Column]) -> list[Column]:
+    """The columns of the alert layout; fields not ``present`` are null."""
+    return [present.get(name, F.lit(None)).cast(_TYPES[name]).alias(name) for name in ALERT_COLUMNS]
 
 
 def high_value_row_key(batch_id: Column) -> Column:
@@ -42,36 +38,28 @@ def high_value_row_key(batch_id: Column) -> Column:
     return alert_row_key(F.col("accountId"), F.lit(HIGH_VALUE), F.col("timestamp"), batch_id, F.col("transactionId"))
 
 
-def high_value_alerts(rows: DataFrame, batch_id: Column, detected_at: Column, extra: tuple[str, ...] = ()) -> DataFrame:
-    """High-value withdrawals (wire fields and eventTime) as alert rows.
+def high_value_columns(batch_id: Column, detected_at: Column) -> list[Column]:
+    """The alert of a high-value withdrawal (wire fields and eventTime).
 
     The key time is the event's own text and the key ends in the transaction id.
     """
-    reason = F.lit(HIGH_VALUE)
-    return _as_alert(
-        rows,
-        {
-            "rowKey": high_value_row_key(batch_id),
-            "accountId": F.col("accountId"),
-            "reason": reason,
-            "alertTime": F.col("eventTime"),
-            "timestamp": F.col("timestamp"),
-            "detectedAt": detected_at,
-            "batchId": batch_id,
-            "transactionId": F.col("transactionId"),
-            "customerId": F.col("customerId"),
-            "transactionType": F.col("transactionType"),
-            "location": F.col("location"),
-            "pinStatus": F.col("pinStatus"),
-            "amount": F.col("amount"),
-        },
-        extra,
-    )
+    fields = {name: F.col(name) for name in TXN_FIELDS}
+    return _alert_columns({**fields, "rowKey": high_value_row_key(batch_id), "reason": F.lit(HIGH_VALUE), "alertTime": F.col("eventTime"),
+                           "detectedAt": detected_at, "batchId": batch_id})
 
 
-def _window_common(reason: str, batch_id: Column, detected_at: Column) -> dict[str, Column]:
+# What each windowed rule stores of a window besides its account and start.
+WINDOW_MEASURES = {
+    MULTIPLE_WITHDRAWALS: ("withdrawalCount", "totalAmount"),
+    MULTIPLE_CITIES: ("cityCount", "cities"),
+    REPEATED_FAILED_PIN: ("failedPinAttempts",),
+}
+
+
+def windowed_columns(reason: str, batch_id: Column, detected_at: Column) -> list[Column]:
+    """The alert of a window (accountId, windowStart and the rule's measures; cities sorted)."""
     time_text = window_key_text(F.col("windowStart"))
-    return {
+    return _alert_columns({
         "rowKey": alert_row_key(F.col("accountId"), F.lit(reason), time_text, batch_id),
         "accountId": F.col("accountId"),
         "reason": F.lit(reason),
@@ -79,25 +67,8 @@ def _window_common(reason: str, batch_id: Column, detected_at: Column) -> dict[s
         "timestamp": time_text,
         "detectedAt": detected_at,
         "batchId": batch_id,
-    }
-
-
-def multiple_withdrawals_alerts(rows: DataFrame, batch_id: Column, detected_at: Column, extra: tuple[str, ...] = ()) -> DataFrame:
-    fields = _window_common(MULTIPLE_WITHDRAWALS, batch_id, detected_at)
-    fields.update(withdrawalCount=F.col("withdrawalCount"), totalAmount=F.col("totalAmount"))
-    return _as_alert(rows, fields, extra)
-
-
-def multiple_cities_alerts(rows: DataFrame, batch_id: Column, detected_at: Column, extra: tuple[str, ...] = ()) -> DataFrame:
-    fields = _window_common(MULTIPLE_CITIES, batch_id, detected_at)
-    fields.update(cityCount=F.col("cityCount"), cities=F.array_sort(F.col("cities")))
-    return _as_alert(rows, fields, extra)
-
-
-def repeated_failed_pin_alerts(rows: DataFrame, batch_id: Column, detected_at: Column, extra: tuple[str, ...] = ()) -> DataFrame:
-    fields = _window_common(REPEATED_FAILED_PIN, batch_id, detected_at)
-    fields.update(failedPinAttempts=F.col("failedPinAttempts"))
-    return _as_alert(rows, fields, extra)
+        **{name: F.col(name) for name in WINDOW_MEASURES[reason]},
+    })
 
 
 def fused_alerts(grouped: DataFrame, batch_id: Column, detected_at: Column, rules_cfg) -> DataFrame:
@@ -132,8 +103,7 @@ def fused_alerts(grouped: DataFrame, batch_id: Column, detected_at: Column, rule
     def from_hv(name: str) -> Column:
         return F.when(hv, F.col("hv." + name))
 
-    return _as_alert(
-        rows,
+    return rows.select(*_alert_columns(
         {
             "rowKey": F.when(hv, F.col("hvKey")).otherwise(
                 alert_row_key(F.col("accountId"), F.col("reason"), time_text, batch_id)
@@ -155,19 +125,19 @@ def fused_alerts(grouped: DataFrame, batch_id: Column, detected_at: Column, rule
             "cityCount": only(MULTIPLE_CITIES, "cityCount"),
             "cities": only(MULTIPLE_CITIES, "cities"),
             "failedPinAttempts": only(REPEATED_FAILED_PIN, "failedPinAttempts"),
-        },
-    )
+        }
+    ))
+
 
+def one_per_row_key(extra: tuple[str, ...] = ()) -> tuple[list[Column], list[Column]]:
+    """Aggregates and columns that leave one alert per rowKey, with the number of rows that shared it as ``copies``.
 
-def collapse_by_row_key(alerts: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
-    """One row per rowKey.  Rows sharing a key are copies of one alert; the
-    greatest row (compared field by field) is kept so the choice is deterministic."""
+    Rows sharing a key are copies of one alert; the greatest row (compared field
+    by field) is kept so the choice is deterministic.
+    """
     others = [c for c in ALERT_COLUMNS if c != "rowKey"] + list(extra)
-    return (
-        alerts.groupBy("rowKey")
-        .agg(F.max(F.struct(*others)).alias("_a"))
-        .select("rowKey", *[F.col("_a." + c).alias(c) for c in others])
-    )
+    return ([F.max(F.struct(*others)).alias("_a"), F.count(F.lit(1)).alias("copies")],
+            [F.col("rowKey"), *[F.col("_a." + c).alias(c) for c in others], F.col("copies")])
 
 
 # Qualifiers stored per family, with the alert column each comes from.

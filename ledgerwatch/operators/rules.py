@@ -115,6 +115,24 @@ def windowed_rule_hits(measures: DataFrame, rules: RuleConfig = DEFAULT_RULES) -
     return measures.withColumn("reasons", hits).where(F.size("reasons") > 0)
 
 
+def windowed_alert_counts(valid: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """One row per windowed alert: ``reason, accountId, windowStart``, the rule's ``count``, and its total amount or cities."""
+    hits = windowed_rule_hits(window_measures(valid, rules), rules).select("*", F.explode("reasons").alias("reason"))
+    count = (
+        F.when(F.col("reason") == MULTIPLE_WITHDRAWALS, F.col("withdrawalCount"))
+        .when(F.col("reason") == MULTIPLE_CITIES, F.col("cityCount"))
+        .otherwise(F.col("failedPinAttempts"))
+    )
+    return hits.select(
+        "reason",
+        "accountId",
+        F.col("window.start").alias("windowStart"),
+        count.cast("bigint").alias("count"),
+        F.when(F.col("reason") == MULTIPLE_WITHDRAWALS, F.col("totalAmount")).alias("totalAmount"),
+        F.when(F.col("reason") == MULTIPLE_CITIES, F.col("cities")).alias("cities"),
+    )
+
+
 def multi_rule_windows(valid: DataFrame, rules: RuleConfig = DEFAULT_RULES) -> DataFrame:
     """Account windows flagged by at least two windowed rules."""
     flagged = windowed_rule_hits(window_measures(valid, rules), rules).where(F.size("reasons") >= 2)

@@ -147,21 +147,7 @@ def combined_source_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windowed rules over topic and branch-file transactions together."""
     topic_rows = tables.valid(spark, data_dir)
     branch_rows = branch_transactions(tables.branch_lines(spark, data_dir)).select(*VALID_TXN_COLUMNS)
-    hits = rules.windowed_rule_hits(rules.window_measures(topic_rows.unionByName(branch_rows)))
-    exploded = hits.select("*", F.explode("reasons").alias("reason"))
-    count = (
-        F.when(F.col("reason") == MULTIPLE_WITHDRAWALS, F.col("withdrawalCount"))
-        .when(F.col("reason") == MULTIPLE_CITIES, F.col("cityCount"))
-        .otherwise(F.col("failedPinAttempts"))
-    )
-    return exploded.select(
-        "reason",
-        "accountId",
-        F.col("window.start").alias("windowStart"),
-        count.cast("bigint").alias("count"),
-        F.when(F.col("reason") == MULTIPLE_WITHDRAWALS, F.col("totalAmount")).alias("totalAmount"),
-        F.when(F.col("reason") == MULTIPLE_CITIES, F.col("cities")).alias("cities"),
-    )
+    return rules.windowed_alert_counts(topic_rows.unionByName(branch_rows))
 
 
 def cross_channel_only_alerts(spark: SparkSession, data_dir: str, rules_cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:

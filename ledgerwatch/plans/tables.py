@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..functions.payload import decode_utf8
 from ..operators.ingest import valid_transactions
-from ..session import prepare
+from ..session import estimated_size_bytes, prepare
 from ..sources.alert_store import read_cells
 from ..sources.branch_files import read_branch_lines
 from ..sources.topic import read_topic_export
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 TOPIC_TABLE = "txn_messages.parquet"
 BRANCH_TABLE = "branch_file_lines.parquet"
 CELLS_TABLE = "alert_cells.parquet"
+SPREAD_BYTES = 1 << 30
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -25,12 +26,12 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     """Spread an input that arrives in fewer splits than the cluster has cores.
 
     Parsing JSON payloads is CPU-bound; a table stored as a single row group
-    would otherwise be parsed by one task.  Large inputs have many splits
-    already and are left as they are, so this never adds a shuffle at scale.
+    would otherwise be parsed by one task.  Inputs of more than
+    ``SPREAD_BYTES`` are never shuffled for this, however many cores there are.
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if estimated_size_bytes(df) <= SPREAD_BYTES and df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
     return df
 

@@ -9,6 +9,7 @@ from ..config import DEFAULT_PIN_STATUS, DEFAULT_RULES, RuleConfig
 from ..operators import filters, ingest, rules, windows
 from ..operators.quality import first_record_per_transaction
 from ..schema import TXN_FIELDS, VALID_TXN_COLUMNS
+from ..session import materialized
 from ..sources import topic as topic_io
 from . import tables
 
@@ -50,10 +51,10 @@ def rejected_message_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.rejected_message_report(tables.topic(spark, data_dir))
 
 
-def _valid_with_pin_default(spark: SparkSession, data_dir: str) -> DataFrame:
-    parsed = ingest.with_event_time(ingest.parse_transactions(tables.topic(spark, data_dir)))
+def _valid_with_pin_default(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
+    parsed = ingest.with_event_time(ingest.parse_transactions(tables.topic(spark, data_dir), keep=keep))
     parsed = parsed.withColumn("pinStatus", F.coalesce(F.col("pinStatus"), F.lit(DEFAULT_PIN_STATUS)))
-    return parsed.where(ingest.is_valid()).select(*VALID_TXN_COLUMNS)
+    return parsed.where(ingest.is_valid()).select(*VALID_TXN_COLUMNS, *keep)
 
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,16 +72,44 @@ def publish_messages(spark: SparkSession, data_dir: str, servers: str | None = N
     """
     if not servers and not folder:
         raise ValueError("nothing to publish to: name a broker or a folder")
-    # One task sends all messages of an account, so none overtakes another.
-    valid = _valid_with_pin_default(spark, data_dir).repartition("accountId").sortWithinPartitions("accountId", "eventTime", "transactionId")
-    messages = topic_io.encode_messages(valid)
+    order = ("eventTime", "kafka_partition", "kafka_offset")
+    messages = topic_io.encode_messages(_valid_with_pin_default(spark, data_dir, *order[1:]), keep=order)
     if servers:
+        # One task sends all messages of an account, so none overtakes another.
+        messages = messages.repartition("key").sortWithinPartitions("key", *order).select("key", "value")
         topic_io.publish_messages(messages, servers, topic_name)
         return messages
-    topic_io.publish_to_folder(messages, folder, partitions)
+    topic_io.publish_to_folder(messages, folder, partitions, order)
     return spark.read.parquet(folder).select("key", "value")
 
 
+def ordered_topic_rebuild(spark: SparkSession, data_dir: str, servers: str | None = None,
+                          topic_name: str = "transactions", partitions: int = 12, folder: str | None = None) -> DataFrame:
+    """A clean topic: repeated and re-sent messages once, keys restored, each account in the order of its event times.
+
+    Of records with the same payload the earliest stays.  Returns each message
+    with its ``position`` among those of its key and the record it came from.
+    Fails when there is no target or nothing to publish.
+    """
+    if not servers and not folder:
+        raise ValueError("nothing to publish to: name a broker or a folder")
+    topic = tables.topic(spark, data_dir).withColumn("digest", F.sha2("payload", 256))
+    record = ("broker_time", "kafka_partition", "kafka_offset")
+    parsed = ingest.with_event_time(ingest.parse_transactions(topic, keep=(*record, "digest")))
+    parsed = parsed.withColumn("pinStatus", F.coalesce(F.col("pinStatus"), F.lit(DEFAULT_PIN_STATUS))).where(ingest.is_valid())
+    messages = (topic_io.encode_messages(parsed, keep=("digest", "eventTime", *record)).groupBy("digest")
+                .agg(F.min(F.struct(*record)).alias("first"), *[F.any_value(c).alias(c) for c in ("key", "value", "eventTime")])
+                .select("key", "value", "eventTime", "first.*"))
+    numbered = materialized(topic_io.number_per_key(messages, record), "numbered-messages")
+    if numbered.isEmpty():
+        raise ValueError("no message to publish")
+    if servers:
+        topic_io.publish_messages(numbered.repartition("key").sortWithinPartitions("key", "position"), servers, topic_name)
+    else:
+        topic_io.publish_to_folder(numbered, folder, partitions, ("position",))
+    return numbered.select("key", "position", "value", "eventTime", "kafka_partition", "kafka_offset")
+
+
 def withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid transactions whose type is WITHDRAWAL in any letter case."""
     return filters.withdrawals(tables.valid(spark, data_dir))
@@ -152,5 +181,3 @@ def deduplicated_multiple_withdrawals(spark: SparkSession, data_dir: str) -> Dat
 def multi_rule_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account windows flagged by at least two windowed rules."""
     return rules.multi_rule_windows(tables.valid(spark, data_dir))
-
-

@@ -24,6 +24,8 @@ RUNTIME_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.json.enablePartialResults": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Noting where in the source each column expression is made takes longer than making it.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -74,24 +76,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def path_join(*parts: str) -> str:
-    return "/".join(p.rstrip("/") for p in parts if p)
+def materialized(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to the shared folder and read it back.
+
+    What made it runs once, a lost executor costs a reread, and the planner
+    knows its size: a join broadcasts it only under the broadcast limit.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def estimated_size_bytes(df: DataFrame) -> int:
     """Catalyst's size estimate of a plan, used to gate broadcasts."""
     stats = df._jdf.queryExecution().optimizedPlan().stats()
     return int(str(stats.sizeInBytes()))
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def ensure_local_dir(path: str) -> None:
-    if is_local_path(path):
-        os.makedirs(local_path(path), exist_ok=True)

@@ -24,8 +24,8 @@ POINTER_FILE = "_manifest"
 
 _LONG_FIELDS = ("batchId", "withdrawalCount", "cityCount", "failedPinAttempts")
 _DOUBLE_FIELDS = ("amount", "totalAmount")
-_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$|^(NaN|-?Infinity)$"
-_INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z|^(NaN|-?Infinity)\z"
+_INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def read_cells(spark: SparkSession, path: str) -> DataFrame:

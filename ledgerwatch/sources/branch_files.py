@@ -16,7 +16,7 @@ from ..functions.csv_fields import csv_fields, strip_bom, strip_line_end
 from ..functions.timestamps import parse_event_time
 from ..schema import BRANCH_LINES_SCHEMA, TXN_FIELDS, VALID_TXN_COLUMNS
 
-AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+AMOUNT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def read_branch_lines(spark, path: str) -> DataFrame:
@@ -36,6 +36,12 @@ def _body(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") > 1).where(strip_line_end(F.col("line")) != "")
 
 
+def _named_field(name: str):
+    """The field under the first header column of this name; null without one, or when the line ends before it."""
+    place = F.array_position("header", name)
+    return F.when(place > 0, F.get("fields", place.cast("int") - 1))
+
+
 def _match_to_header(rows: DataFrame) -> DataFrame:
     """Rows with file_name, line_no, line and header: fields matched to header names.
 
@@ -43,9 +49,7 @@ def _match_to_header(rows: DataFrame) -> DataFrame:
     eight wire fields as raw text (``raw_<name>``; empty text stays empty).
     """
     fields = csv_fields(strip_line_end(F.col("line")))
-    common = F.least(F.size("header"), F.size("fields"))
-    by_name = F.map_from_arrays(F.slice(F.col("header"), 1, common), F.slice(F.col("fields"), 1, common))
-    out = rows.withColumn("fields", fields).withColumn("byName", by_name)
+    out = rows.withColumn("fields", fields)
     return out.select(
         F.col("file_name").alias("sourceFile"),
         F.col("line_no").alias("lineNo"),
@@ -53,7 +57,7 @@ def _match_to_header(rows: DataFrame) -> DataFrame:
         F.size("fields").alias("fieldCount"),
         F.size("header").alias("headerCount"),
         F.array_contains("header", "pinStatus").alias("hasPin"),
-        *[F.element_at("byName", F.lit(name)).alias("raw_" + name) for name in TXN_FIELDS],
+        *[_named_field(name).alias("raw_" + name) for name in TXN_FIELDS],
     )
 
 

@@ -6,7 +6,9 @@ table is plain Parquet with a fixed schema, never inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.payload import encode_payload
@@ -62,11 +64,12 @@ def kafka_to_export_layout(raw: DataFrame) -> DataFrame:
     )
 
 
-def encode_messages(valid: DataFrame, pin_default: str | None = None) -> DataFrame:
-    """Keyed messages: key is the account id as UTF-8, value the JSON payload."""
+def encode_messages(valid: DataFrame, pin_default: str | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Keyed messages: key is the account id as UTF-8, value the JSON payload; ``keep`` names input columns to carry along."""
     return valid.select(
         F.col("accountId").cast("binary").alias("key"),
         encode_payload(pin_default=pin_default).cast("binary").alias("value"),
+        *keep,
     )
 
 
@@ -96,13 +99,31 @@ def key_partition(key_col: str, partitions: int):
     return F.pmod(F.xxhash64(F.col(key_col)), F.lit(partitions)).cast("int")
 
 
-def publish_to_folder(messages: DataFrame, path: str, partitions: int = 12) -> None:
+def publish_to_folder(messages: DataFrame, path: str, partitions: int = 12, order: Sequence[str] = ()) -> None:
     """File-backed topic: records land under ``partition=<n>`` by key hash, so one
     key always lands in one partition.  Used where no broker is reachable, such
-    as tests and offline replays."""
-    (
-        messages.select("key", "value", key_partition("key", partitions).alias("partition"))
-        .write.mode("append")
-        .partitionBy("partition")
-        .parquet(path)
-    )
+    as tests and offline replays.
+
+    ``order`` names columns that order the messages of a key.  Within a
+    partition, files in name order then hold each key's messages in that order;
+    a partition or key of any size is written by many tasks.
+    """
+    keyed = messages.select("key", "value", *order, key_partition("key", partitions).alias("partition"))
+    if order:
+        place = ["partition", "key", *order]
+        keyed = keyed.repartitionByRange(*place).sortWithinPartitions(*place)
+    keyed.drop(*order).write.mode("append").partitionBy("partition").parquet(path)
+
+
+def number_per_key(messages: DataFrame, order: Sequence[str], time: str = "eventTime") -> DataFrame:
+    """Add ``position``: each message's place from 1 among those of its key, by ``time``, then ``order``.
+
+    No task sorts a whole key: messages are counted per key and hour, the counts
+    are added up along the hours, and only an hour is sorted.
+    """
+    hour = F.floor(F.unix_micros(time) / 3_600_000_000)
+    counted = messages.withColumn("_hour", hour)
+    earlier = F.sum("_n").over(Window.partitionBy("key").orderBy("_hour")) - F.col("_n")
+    before = counted.groupBy("key", "_hour").agg(F.count(F.lit(1)).alias("_n")).select("key", "_hour", earlier.alias("_before"))
+    place = F.row_number().over(Window.partitionBy("key", "_hour").orderBy(time, *order))
+    return counted.join(before, ["key", "_hour"]).withColumn("position", F.col("_before") + place).drop("_hour", "_before")

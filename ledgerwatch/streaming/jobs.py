@@ -115,26 +115,29 @@ def windowed_rule_stream(raw: DataFrame, reason: str, rules: RuleConfig = DEFAUL
     )
 
 
-def shape_high_value(batch: DataFrame, batch_id: int, detected_at: _dt.datetime) -> DataFrame:
-    """High-value rows of one batch as alert rows; rows sharing a row key collapse."""
-    bid = F.lit(batch_id).cast("bigint")
-    alerts = shape.high_value_alerts(batch, bid, shape.detected_at_literal(detected_at), extra=("batchSegment",))
-    return shape.collapse_by_row_key(alerts, extra=("batchSegment",))
+class AlertShape:
+    """Turn one batch of a rule's rows into alert rows, with their ``copies`` and ``batchSegment``.
 
+    Building the many column expressions takes longer than running a small
+    batch, so they are built once; each batch only fills in its id and time.
+    High-value rows that share a row key collapse.
+    """
 
-def shape_windowed(reason: str) -> Callable[[DataFrame, int, _dt.datetime], DataFrame]:
-    builders = {
-        MULTIPLE_WITHDRAWALS: shape.multiple_withdrawals_alerts,
-        MULTIPLE_CITIES: shape.multiple_cities_alerts,
-        REPEATED_FAILED_PIN: shape.repeated_failed_pin_alerts,
-    }
-    build = builders[reason]
-
-    def _shape(batch: DataFrame, batch_id: int, detected_at: _dt.datetime) -> DataFrame:
-        bid = F.lit(batch_id).cast("bigint")
-        return build(batch, bid, shape.detected_at_literal(detected_at), extra=("batchSegment",))
+    def __init__(self, reason: str):
+        self.reason = reason
+        self.columns: list = []
 
-    return _shape
+    def __call__(self, batch: DataFrame, batch_id: int, detected_at: _dt.datetime) -> DataFrame:
+        if not self.columns:
+            batch_column, time_column = F.col("_batchId"), F.col("_detectedAt")
+            self.columns = (shape.high_value_columns(batch_column, time_column) if self.reason == HIGH_VALUE
+                            else shape.windowed_columns(self.reason, batch_column, time_column))
+            self.aggregates, self.collapsed = shape.one_per_row_key(("batchSegment",))
+        micros = round(detected_at.timestamp() * 1_000_000)
+        alerts = batch.selectExpr("*", f"{batch_id}L AS _batchId", f"timestamp_micros({micros}L) AS _detectedAt")
+        if self.reason == HIGH_VALUE:
+            return alerts.select(*self.columns, "batchSegment").groupBy("rowKey").agg(*self.aggregates).select(*self.collapsed)
+        return alerts.select(*self.columns, "batchSegment", F.lit(1).cast("bigint").alias("copies"))
 
 
 _START_LOCK = threading.Lock()
@@ -198,7 +201,7 @@ def start_high_value(raw: DataFrame, table_root: str, log_root: str, checkpoint:
                      rules: RuleConfig = DEFAULT_RULES, sink: Callable | None = None,
                      clock: Callable[[], _dt.datetime] | None = None, **trigger) -> StreamingQuery:
     """Topic to validated stream to keyed, replay-safe high-value alerts."""
-    sink = sink or AlertSink(HIGH_VALUE, table_root, log_root, shape_high_value, clock)
+    sink = sink or AlertSink(HIGH_VALUE, table_root, log_root, AlertShape(HIGH_VALUE), clock)
     return start_alert_stream(high_value_rows(raw, rules), sink, checkpoint, "append", **trigger)
 
 
@@ -206,7 +209,7 @@ def start_windowed(raw: DataFrame, reason: str, table_root: str, log_root: str,
                    rules: RuleConfig = DEFAULT_RULES, approx: bool = False, sink: Callable | None = None,
                    clock: Callable[[], _dt.datetime] | None = None, **trigger) -> StreamingQuery:
     """A windowed rule end to end: watermark, update-mode history, keyed alert table."""
-    sink = sink or AlertSink(reason, table_root, log_root, shape_windowed(reason), clock)
+    sink = sink or AlertSink(reason, table_root, log_root, AlertShape(reason), clock)
     return start_alert_stream(windowed_rule_stream(raw, reason, rules, approx), sink, checkpoint, "update", **trigger)
 
 
@@ -218,7 +221,7 @@ def feed_rows(raw: DataFrame) -> DataFrame:
 class FeedSink:
     """Append each batch's feed rows to a table (batch-id partitions, so a replay
     overwrites itself) and print the first ``console_rows`` of them, in the order of their fields, untruncated.
-    Batches without valid rows write and print nothing."""
+    A batch without valid rows leaves an empty file and prints the header alone."""
 
     def __init__(self, table_root: str, console_rows: int = 20, show: bool = True):
         self.table_root = table_root.rstrip("/")
@@ -228,8 +231,6 @@ class FeedSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if not batch.take(1):
-                return
             batch.write.mode("overwrite").parquet(f"{self.table_root}/batchId={batch_id}")
             if self.show:
                 batch.orderBy(*TXN_FIELDS).limit(self.console_rows).show(self.console_rows, truncate=False)
@@ -271,19 +272,25 @@ def await_all(queries: list[StreamingQuery], stop_on_first: bool = False) -> Non
         return
 
 
+def start_rules(raw: DataFrame, table_root: str, log_root: str, checkpoint_root: str, rules: RuleConfig = DEFAULT_RULES,
+                state_partitions: int | None = None, **trigger) -> list[StreamingQuery]:
+    """Start the four rules as queries into one alert table, each with its own checkpoint."""
+    queries = [start_high_value(raw, table_root, log_root, f"{checkpoint_root}/{HIGH_VALUE}", rules, **trigger)]
+    for reason in (MULTIPLE_WITHDRAWALS, MULTIPLE_CITIES, REPEATED_FAILED_PIN):
+        queries.append(start_windowed(raw, reason, table_root, log_root, f"{checkpoint_root}/{reason}", rules,
+                                      state_partitions=state_partitions, **trigger))
+    return queries
+
+
 def start_monitor(raw: DataFrame, table_root: str, log_root: str, feed_root: str, checkpoint_root: str,
                   rules: RuleConfig = DEFAULT_RULES, show: bool = True, state_partitions: int | None = None,
                   **trigger) -> list[StreamingQuery]:
-    """Start the feed and the four rules as five queries into one alert table, each with its own checkpoint.
+    """Start the feed and the four rules as five queries, each with its own checkpoint.
 
     Hand the result to ``await_all(queries, stop_on_first=True)`` to run until one of them stops.
     """
-    queries = [start_feed(raw, feed_root, f"{checkpoint_root}/feed", show=show, **trigger),
-               start_high_value(raw, table_root, log_root, f"{checkpoint_root}/{HIGH_VALUE}", rules, **trigger)]
-    for reason in (MULTIPLE_WITHDRAWALS, MULTIPLE_CITIES, REPEATED_FAILED_PIN):
-        queries.append(start_windowed(raw, reason, table_root, log_root, f"{checkpoint_root}/{reason}", rules,
-                                      state_partitions=state_partitions, **trigger))
-    return queries
+    feed = start_feed(raw, feed_root, f"{checkpoint_root}/feed", show=show, **trigger)
+    return [feed, *start_rules(raw, table_root, log_root, checkpoint_root, rules, state_partitions, **trigger)]
 
 
 def start_archive(raw: DataFrame, archive_root: str, quarantine_root: str, checkpoint_root: str,

@@ -9,10 +9,11 @@ number of batches, not by the data).
 
 from __future__ import annotations
 
+import datetime as _dt
 import threading
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQueryListener
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 PROGRESS_SCHEMA = "queryName string, queryId string, batchId bigint, watermark string, rowsDroppedByWatermark bigint, inputRows bigint"
 
@@ -51,3 +52,17 @@ class BatchProgressLog(StreamingQueryListener):
         with self._lock:
             rows = list(self.records)
         return spark.createDataFrame(rows, PROGRESS_SCHEMA)
+
+
+def throughput(spark: SparkSession, queries: dict[str, StreamingQuery]) -> DataFrame:
+    """Micro-batches with new records, their records and their speed, for each named query that has ended.
+
+    Reads the queries' progress, so ``spark.sql.streaming.numRecentProgressUpdates`` must cover all batches.
+    """
+    rows = []
+    for name, query in queries.items():
+        batches = [p for p in query.recentProgress if p.numInputRows > 0]
+        starts = [_dt.datetime.fromisoformat(p.timestamp) for p in batches]
+        seconds = (starts[-1] - starts[0]).total_seconds() + batches[-1].batchDuration / 1000 if batches else 0.0
+        rows.append((name, len(batches), sum(p.numInputRows for p in batches), seconds, len(batches) / seconds if seconds else None))
+    return spark.createDataFrame(rows, "query string, batches bigint, records bigint, seconds double, batchesPerSecond double")

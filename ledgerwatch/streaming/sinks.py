@@ -10,10 +10,14 @@ re-running a batch after a crash before commit replaces exactly its own rows.
 from __future__ import annotations
 
 import datetime as _dt
+import io
 import json
 import logging
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +27,28 @@ from ..schema import ALERT_COLUMNS
 log = logging.getLogger("ledgerwatch.alerts")
 
 ROWS_PER_FILE = 200_000
+# A batch of up to this many alerts is written by the driver as one file.
+SMALL_BATCH = 10_000
 DETECTION_LOG_SCHEMA = "reason string, batchId bigint, batchSegment string, alerts bigint, detectedAt timestamp"
 
 
+def write_bytes(spark, file: str, data: bytes) -> None:
+    """Write one small file through the Hadoop file system, replacing it as a whole."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(file)
+    out = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
+def write_small_file(spark, file: str, rows: pa.Table) -> None:
+    """Write a few rows as one Parquet file without a Spark job."""
+    data = io.BytesIO()
+    pq.write_table(rows, data)
+    write_bytes(spark, file, data.getvalue())
+
+
 def write_log_entry(spark, log_root: str, reason: str, batch_id: int, segment: str | None, alerts: int,
                     detected_at: _dt.datetime) -> None:
     """One JSON line per non-empty batch, in a file named by reason and batch id.
@@ -42,14 +65,7 @@ def write_log_entry(spark, log_root: str, reason: str, batch_id: int, segment: s
             "detectedAt": detected_at.astimezone(_dt.timezone.utc).isoformat(timespec="milliseconds").replace("+00:00", "Z"),
         }
     )
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{log_root}/{reason}-{batch_id:012d}.json")
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    out = fs.create(path, True)
-    try:
-        out.write(bytearray((record + "\n").encode("utf-8")))
-    finally:
-        out.close()
+    write_bytes(spark, f"{log_root}/{reason}-{batch_id:012d}.json", (record + "\n").encode("utf-8"))
 
 
 def read_detection_log(spark, log_root: str) -> DataFrame:
@@ -60,7 +76,7 @@ class AlertSink:
     """Shape, write and log one micro-batch of a rule's output.
 
     ``shape(batch_df, batch_id, detected_at)`` turns the query's rows into
-    alert rows (alert columns plus ``batchSegment``).  The detection log
+    alert rows (alert columns, ``batchSegment`` and the number of ``copies``).  The detection log
     counts the rows the query emitted in the batch, before shaping collapses
     rows that share a row key.  ``detected_at`` is read once per batch.
     """
@@ -77,17 +93,20 @@ class AlertSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            emitted, segment = batch.agg(F.count(F.lit(1)), F.max("batchSegment")).first()
-            if not emitted:
-                return
             detected_at = self.clock()
-            rows = self.shape(batch, batch_id, detected_at)
-            out = rows.select(*[c for c in ALERT_COLUMNS if c not in ("reason", "batchId")], "batchSegment")
-            # Usually one sorted file; a first batch over a backlog is split by key range.
-            files = -(-emitted // ROWS_PER_FILE)
-            out = out.repartitionByRange(files, "rowKey") if files > 1 else out.coalesce(1)
+            rows = self.shape(batch, batch_id, detected_at).drop("reason", "batchId")
             target = f"{self.table_root}/reason={self.reason}/batchId={batch_id}"
-            out.sortWithinPartitions("rowKey").write.mode("overwrite").parquet(target)
+            # Most batches raise a few alerts, which one job can fetch and count.
+            few = rows.limit(SMALL_BATCH + 1).toArrow()
+            if not few.num_rows:
+                return
+            if few.num_rows <= SMALL_BATCH:
+                emitted, segment = pc.sum(few["copies"]).as_py(), pc.max(few["batchSegment"]).as_py()
+                write_small_file(batch.sparkSession, f"{target}/alerts.parquet", few.drop_columns("copies").sort_by("rowKey"))
+            else:
+                emitted, segment = batch.agg(F.count(F.lit(1)), F.max("batchSegment")).first()
+                out = rows.drop("copies").repartitionByRange(-(-emitted // ROWS_PER_FILE), "rowKey").sortWithinPartitions("rowKey")
+                out.write.mode("overwrite").parquet(target)
             write_log_entry(batch.sparkSession, self.log_root, self.reason, int(batch_id), segment,
                             int(emitted), detected_at)
             log.info("%s batch %s: %d alerts", self.reason, batch_id, emitted)

@@ -98,7 +98,7 @@ def test_replayed_batches_leave_the_table_unchanged(spark, scratch):
     q = jobs.start_high_value(raw, clean, clean + "-log", os.path.join(scratch, "ck1"), available_now=True)
     q.awaitTermination()
     table, log = os.path.join(scratch, "t"), os.path.join(scratch, "log")
-    sink = FailOnce(sinks.AlertSink("HIGH_VALUE_WITHDRAWAL", table, log, jobs.shape_high_value), {2, 5})
+    sink = FailOnce(sinks.AlertSink("HIGH_VALUE_WITHDRAWAL", table, log, jobs.AlertShape("HIGH_VALUE_WITHDRAWAL")), {2, 5})
     for _ in range(5):
         q = jobs.start_high_value(raw, table, log, os.path.join(scratch, "ck2"), sink=sink, available_now=True)
         try:
