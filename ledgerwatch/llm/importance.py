@@ -21,7 +21,9 @@ from ledgerwatch.llm.hashing import mix, text_slices, token_hashes
 
 BUCKET_BITS = 16
 FLOOR = -8.0
-#: A longer document's n-grams are no independent evidence: its log ratios count as the mean of so many.
+#: No weight reaches this value.
+HIGHEST = 8191.0
+#: The most n-grams that a text's length can count for, as those of one text are no independent evidence.
 EVIDENCE = 256
 PRIOR = 50
 #: The target model is counted on about so many target documents at most; the raw one always on all documents.
@@ -80,7 +82,8 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
 def weigh(docs: DataFrame, ratios: np.ndarray) -> Column:
     """The log importance weight of ``docs``' texts, as a column; a text without tokens weighs 0.
 
-    It is the sum of the n-grams' log ratios, scaled down to ``EVIDENCE`` n-grams in longer texts.
+    The plain log ratio of n n-grams, their sum, is damped by EVIDENCE / (EVIDENCE + n) at every length: a short text
+    weighs about its plain ratio, a very long one its mean times ``EVIDENCE``.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
@@ -89,8 +92,7 @@ def weigh(docs: DataFrame, ratios: np.ndarray) -> Column:
         out = np.zeros(len(texts))
         for start, part in text_slices(texts):
             buckets, rows = features(part)
-            out[start:start + len(part)] = (
-                np.bincount(rows, shared.value[buckets], len(part)) * EVIDENCE / np.maximum(np.bincount(rows, minlength=len(part)), EVIDENCE))
+            out[start:start + len(part)] = np.bincount(rows, shared.value[buckets], len(part)) * EVIDENCE / (EVIDENCE + np.bincount(rows, minlength=len(part)))
         return pa.array(out)
 
     return weight(F.col("text"))
@@ -102,9 +104,11 @@ def _noisy(seed: int) -> Column:
     return F.col("weight") - F.log(-F.log(uniform))
 
 
-def _place(value: Column) -> Column:
-    """Order values from high to low: thousandths below one million, as a number from 0 up."""
-    return F.greatest(F.lit(0), F.floor((F.lit(1e6) - F.greatest(value, F.lit(-1e12))) * 1000)).cast("bigint")
+def _place(value: Column, seed: int) -> Column:
+    """Order values from high to low, as a number from 0 up: all digits of the value, then the document's hash."""
+    bounded = F.greatest(F.least(value, F.lit(HIGHEST)), F.lit(-HIGHEST))
+    whole = F.floor((F.lit(HIGHEST) - bounded) * F.lit(2.0**39)).cast("bigint")
+    return F.shiftleft(whole, 9).bitwiseOR(seeded_place(seed + 1, F.col("doc_id")).bitwiseAND(F.lit(511)))
 
 
 class Selection:
@@ -116,15 +120,16 @@ class Selection:
     def apply(self, docs: DataFrame) -> DataFrame:
         """The selected rows as ``row`` (a struct of all their columns) and ``weight``."""
         weighed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", weigh(docs, self.ratios).alias("weight"))
-        return weighed.where(_place(_noisy(self.seed)) <= self.cut).select("row", "weight")
+        return weighed.where(_place(_noisy(self.seed), self.seed) <= self.cut).select("row", "weight")
 
 
 def resample(docs: DataFrame, target: DataFrame, keep: int | None = None, floor: float = FLOOR, seed: int = 0) -> Selection:
     """Choose the ``keep`` documents with the highest noisy weights.
 
     By default as many are kept as weigh more than ``floor``: documents that the
-    target model explains about as well as the raw one, or better.  Documents
-    that tie at the cut are all kept.  Null, empty and blank texts weigh 0.
+    target model explains about as well as the raw one, or better.  The result
+    is that of sorting all documents by noisy weight and taking the first
+    ``keep``; rows that repeat an id at the cut are all kept.  Null, empty and blank texts weigh 0.
     Repeated rows share one fate.  Without target documents all weights are 0
     and everything is kept; an empty table gives an empty selection.
     """
@@ -132,6 +137,9 @@ def resample(docs: DataFrame, target: DataFrame, keep: int | None = None, floor:
     weights = stored(docs.select("doc_id", weigh(docs, ratios).alias("weight")), "weights")
     if keep is None:
         keep = weights.where(F.col("weight") > floor).count()
-    rows = weights.select(F.lit(0).alias("all"), _place(_noisy(seed)).alias("place"), F.lit(1).cast("bigint").alias("amount"))
+    rows = weights.select(F.lit(0).alias("all"), _place(_noisy(seed), seed).alias("place"), F.lit(1).cast("bigint").alias("amount"))
     budget = docs.sparkSession.range(1).select(F.lit(0).alias("all"), F.lit(keep).cast("bigint").alias("budget"))
-    return Selection(ratios, seed, prefix_cuts(rows, ["all"], budget).first()["cut"])
+    cut = prefix_cuts(rows, ["all"], budget).first()["cut"]
+    # Rows that share the place where the number runs out are in, too.
+    before, at = rows.agg(F.count_if(F.col("place") <= cut), F.min(F.when(F.col("place") > cut, F.col("place")))).first()
+    return Selection(ratios, seed, at if before < keep and at is not None else cut)
