@@ -19,7 +19,7 @@ from ledgerwatch.llm.common import stored
 from ledgerwatch.llm.tokens import END_ID, encoder
 
 SEQUENCE_LENGTH = 2048
-GROUP_PIECES = 2500
+GROUP_PIECES = 25_000
 
 PIECE_SCHEMA = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
 

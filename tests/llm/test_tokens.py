@@ -80,3 +80,11 @@ def test_packing(odd, empty, tokenizer):
     assert all(r["ids_crc32"] == crc(ids[r["start"]:r["start"] + r["length"]]) for r in own)
     assert len(pieces[4]) == 2 and len(pieces[None]) == 2
     assert packing.pack(empty, tokenizer).count() == 0
+
+
+def test_packing_wastes_no_sequence(spark, tokenizer):
+    rng = random.Random(9)
+    docs = spark.createDataFrame([(i, "word " * rng.randint(1, 300)) for i in range(3000)], "doc_id bigint, text string").repartition(4)
+    packed = packing.pack(docs, tokenizer, capacity=512)
+    total, sequences = packed.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    assert sequences == -(-total // 512)
