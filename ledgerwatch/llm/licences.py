@@ -24,6 +24,8 @@ SENTENCES = {
     "apache-comply": r"you may not use this file except in compliance with the license",
     "apache-copy": r"you may obtain a copy of the license at",
     "apache-asis": r"unless required by applicable law or agreed to in writing",
+    "mit-apache": r"\bmit licen[sc]e,? (?P<choice>or|and)( the)? apache licen[sc]e,? (v\.? ?|version )2(\.0)?\b",
+    "apache-mit": r"\bapache licen[sc]e,? (v\.? ?|version )2(\.0)?,? (?P<choice_2>or|and)( the)? mit licen[sc]e",
     "mit-name": r"\b(released|licensed|distributed|available) under (the )?(terms of the )?mit licen[sc]e",
     "mit-grant": r"permission is hereby granted, free of charge, to any person obtaining a copy",
     "mit-notice": r"the above copyright notice and this permission notice shall be included",
@@ -41,14 +43,23 @@ SENTENCES = {
     "isc-grant": r"permission to use, copy, modify, and(/or)? distribute this software for any purpose with or without fee is hereby granted",
     "mpl": r"mozilla public licen[sc]e,? (v\.? ?|version )?(?P<mpl>\d\.\d)",
     "cc": r"\b(licensed|released|available) under (an? |the )?(cc|creative commons)[ -](?P<cc>by|attribution|zero|0)(?P<terms>[a-z -]*)(?P<cc_version>\d\.\d)?",
+    "cc0": r"\b(cc0|creative commons zero)\b",
+    "boost": r"boost software licen[sc]e",
+    "eclipse": r"eclipse public licen[sc]e(?: ?[-,]? ?(v\.? ?|version )?(?P<eclipse>\d\.\d))?",
+    "eupl": r"european union public licen[sc]e|\blicensed under the eupl\b",
+    "zlib-altered": r"altered source versions must be plainly marked as such",
+    "wtfpl": r"do what the fuck you want to public licen[sc]e",
     "unlicense": r"this is free and unencumbered software released into the public domain",
+    "public-domain": r"\b(released|placed|dedicated|is|are) (in|into|to) the public domain",
     "asis": r"(the|this) software is provided [\"']?as is",
     "reserved": r"\ball rights reserved\b",
-    "spdx": r"spdx-license-identifier: *(?P<spdx>[a-z0-9.+-]+)",
+    "spdx": r"spdx-license-identifier: *(?P<spdx>[( ]*[a-z0-9.+-]+[) ]*((or|and|with) [( ]*[a-z0-9.+-]+[) ]*)*)",
 }
-# Ordered rules: a sequence of identifiers (? marks one that may be missing) and the licence it stands for.
+# Ordered rules: a sequence of identifiers (? marks one that may be missing) and the SPDX expression it stands for.
 RULES = [
     ("spdx", "{spdx}"),
+    ("mit-apache", "MIT {choice} Apache-2.0"),
+    ("apache-mit", "Apache-2.0 {choice_2} MIT"),
     ("apache-2 apache-copy? apache-asis?", "Apache-2.0"),
     ("apache-comply apache-copy? apache-asis?", "Apache-2.0"),
     ("mit-grant mit-notice? asis?", "MIT"),
@@ -60,16 +71,28 @@ RULES = [
     ("agpl-more agpl-more?", "AGPL-{agpl_more}"),
     ("lgpl lgpl-more? lgpl-more?", "LGPL-{lgpl}"),
     ("lgpl-more lgpl-more?", "LGPL-{lgpl_more}"),
-    ("gpl-later gpl-more? gpl-more?", "GPL-{later}+"),
+    ("gpl-later gpl-more? gpl-more?", "GPL-{later}-or-later"),
     ("gpl gpl-more? gpl-more?", "GPL-{gpl}"),
     ("gpl-more gpl-more?", "GPL-{gpl_more}"),
     ("mpl", "MPL-{mpl}"),
+    ("cc0", "CC0-1.0"),
     ("cc", "CC-{cc}{terms}{cc_version}"),
+    ("boost", "BSL-1.0"),
+    ("eclipse", "EPL-{eclipse}"),
+    ("eupl", "EUPL-1.2"),
+    ("zlib-altered", "Zlib"),
+    ("wtfpl", "WTFPL"),
     ("unlicense", "Unlicense"),
-    ("reserved", "All rights reserved"),
+    ("public-domain", "LicenseRef-Public-Domain"),
+    ("reserved", "LicenseRef-All-Rights-Reserved"),
 ]
+# SPDX identifiers whose letters are not all capitals; and what stands for them in prose or in older headers.
+MIXED_CASE = ["Apache-1.1", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "Unlicense", "Zlib", "Python-2.0", "PostgreSQL", "Ruby",
+              "Classpath-exception-2.0", "LLVM-exception", "GCC-exception-3.1"]
+OTHER_NAMES = {"CC-ATTRIBUTION": "CC-BY", "-NONCOMMERCIAL": "-NC", "-NON-COMMERCIAL": "-NC", "-SHAREALIKE": "-SA", "-SHARE-ALIKE": "-SA",
+               "-NODERIVATIVES": "-ND", "-NODERIVS": "-ND", "CC-ZERO": "CC0", "CC-0": "CC0"}
 # Every pattern above holds one of these, so a sentence without any needs no closer look.
-_ANCHORS = r"licen[sc]e|permission|permitted|redistributions|endorse|creative commons|under (?:an? |the )?cc|as is|rights reserved|unencumbered|agreed to in writing"
+_ANCHORS = r"licen[sc]e|permission|permitted|redistributions|endorse|creative commons|under (?:an? |the )?cc|as is|rights reserved|unencumbered|agreed to in writing|public domain|cc0|eupl|altered source"
 # In raw text, line breaks and comment marks may stand for a space.
 ANCHOR = re.compile(_ANCHORS.replace(" ", r"[\s*#/;-]+"), re.I)
 _KNOWN = {name: re.compile(pattern) for name, pattern in SENTENCES.items()}
@@ -138,8 +161,10 @@ def licences(text: str | None) -> list[tuple[str, list[str], str]]:
         for sequence, licence in _RULES:
             if n := _matched(sequence, names[i:]):
                 parts = {k: v for _, own, _ in reversed(sentences[i:i + n]) for k, v in own.items() if v}
-                name = re.sub(r"[ -]+", "-", licence.format_map(defaultdict(str, parts))).strip("-")
-                found.append((name if licence.startswith("{") else name.replace("attribution", "by").replace("zero", "0"), names[i:i + n], sentences[i][2]))
+                name = licence.format_map(defaultdict(str, parts))
+                if licence != "{spdx}" and "{choice" not in licence:
+                    name = re.sub(r"[ -]+", "-", name).strip("-")
+                found.append((spdx_expression(name.rstrip(".")), names[i:i + n], sentences[i][2]))
                 i += n
                 break
         else:
@@ -147,11 +172,42 @@ def licences(text: str | None) -> list[tuple[str, list[str], str]]:
     return found
 
 
+_SPELLED = {name.upper(): name for name in MIXED_CASE}
+
+
+def spdx_expression(name: str) -> str:
+    """A licence name or expression in the spelling of the SPDX list; versions of the GNU licences have a minor number.
+
+    Without brackets around the whole; a GNU licence without "or later" is meant as named.
+    """
+    def spelled(match: re.Match) -> str:
+        one = match[0].upper()
+        if one in ("OR", "AND", "WITH"):
+            return one
+        if one.startswith("LICENSEREF-"):
+            return match[0]
+        if one.startswith("CC-"):
+            for other, short in OTHER_NAMES.items():
+                one = one.replace(other, short)
+        one = re.sub(r"^(A?GPL|LGPL)-(\d)(?=$|[-+])", r"\1-\2.0", one)
+        one = re.sub(r"^(A?GPL|LGPL)-(\d\.\d)(?:\+|-OR-LATER)$", r"\1-\2-or-later", one)
+        return _SPELLED.get(one, one.replace("-ONLY", "-only"))
+
+    name = " ".join(name.split()).strip()
+    while name.startswith("(") and name.endswith(")") and name.count("(") == 1:
+        name = name[1:-1].strip()
+    if name.count("(") < name.count(")"):  # a bracket of the text around
+        name = name.rstrip(") ")
+    return re.sub(r"[A-Za-z0-9.+-]+", spelled, re.sub(r"\( +", "(", re.sub(r" +\)", ")", name)))
+
+
 def scan(docs: DataFrame) -> DataFrame:
     """One row for each licence found: ``doc_id, position, licence, sentence_ids, sentence``.
 
-    ``position`` counts a document's licences from 0.  Null and empty texts and
-    texts that name no licence give no row; repeated rows give theirs again.
+    ``licence`` is an SPDX expression, such as ``MIT OR Apache-2.0``; ``position``
+    counts a document's licences from 0.  Null and empty texts and texts that
+    name no licence give no row; repeated rows give theirs again.  Long texts are
+    read whole, an empty table gives no rows, and other columns are ignored.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("position", pa.int32()), ("licence", pa.string()), ("sentence_ids", pa.list_(pa.string())), ("sentence", pa.string())])
 

@@ -58,6 +58,17 @@ def test_resampling_keeps_documents_like_the_target(spark, odd, empty):
     assert importance.resample(empty, empty).apply(empty).count() == 0
 
 
+def test_resampling_equals_a_plain_sort(spark):
+    docs = made_up_documents(spark)
+    rows = docs.unionByName(docs.where("doc_id IN (7, 9)")).unionByName(docs.where("doc_id = 7"))
+    target = docs.where("bad = 0 AND doc_id < 200")
+    weights = rows.select("doc_id", importance.weigh(rows, importance.log_ratios(importance.ngram_counts(rows, target))).alias("weight"))
+    ranked = [r["doc_id"] for r in weights.orderBy(F.desc(importance._noisy(0))).collect()]
+    for keep in (1, 2, 100, ranked.index(7) + 1, ranked.index(7) + 2, len(ranked)):
+        expected = [i for i in ranked if i in ranked[:keep]]
+        assert sorted(r[0] for r in importance.resample(rows, target, keep).apply(rows).select("row.doc_id").collect()) == sorted(expected)
+
+
 def statistics(text):
     text = text or ""
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
@@ -145,8 +156,8 @@ def test_licences(odd, empty):
     named = {
         "Released under the MIT License.": ["MIT"],
         "Text.\nLicensed under the Apache License, Version 2.0.\nMore text": ["Apache-2.0"],
-        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3"],
-        "Licensed under CC BY-NC 4.0.": ["CC-by-nc-4.0"],
+        "This work is licensed under the GNU General Public License, version 3.": ["GPL-3.0"],
+        "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"],
         "Nothing here permits a licence.": [],
     }
     for text, expected in named.items():
@@ -173,7 +184,7 @@ modification, are permitted provided that the following conditions are met:
 
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
 AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.""",
-    "GPL-3+": """This program is free software: you can redistribute it and/or modify
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation, either version 3 of the License, or
 (at your option) any later version.
@@ -207,11 +218,25 @@ def test_licence_headers_in_prose_and_comments():
             assert [name for name, _, _ in licences.licences(text)] == [licence], text
     listed = "Parts:\n* GNU General Public License\n* Mozilla Public License, version 1.1\n* Released under the MIT License\n"
     assert [name for name, _, _ in licences.licences(listed)] == ["GPL", "MPL-1.1", "MIT"]
-    assert [name for name, _, _ in licences.licences("# SPDX-License-Identifier: MIT\nimport os")] == ["mit"]
+    assert [name for name, _, _ in licences.licences("# SPDX-License-Identifier: MIT\nimport os")] == ["MIT"]
+
+
+def test_licences_have_one_name_each():
+    named = {
+        "SPDX-License-Identifier: MIT": "MIT", "// SPDX-License-Identifier: mit OR apache-2.0": "MIT OR Apache-2.0",
+        "SPDX-License-Identifier: (MIT OR Apache-2.0)": "MIT OR Apache-2.0", "/* SPDX-License-Identifier: (GPL-2.0+ OR MIT) AND BSD-3-Clause */": "(GPL-2.0-or-later OR MIT) AND BSD-3-Clause",
+        "SPDX-License-Identifier: GPL-2.0-only WITH Classpath-exception-2.0": "GPL-2.0-only WITH Classpath-exception-2.0",
+        "Licensed under the MIT license or the Apache License, Version 2.0": "MIT OR Apache-2.0",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0", "Made available under the Eclipse Public License 2.0": "EPL-2.0",
+        "Licensed under the EUPL, version 1.2.": "EUPL-1.2", "This code is in the public domain.": "LicenseRef-Public-Domain",
+        "Released under Creative Commons Attribution-ShareAlike 4.0.": "CC-BY-SA-4.0", "GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+    }
+    for text, licence in named.items():
+        assert [name for name, _, _ in licences.licences(text)] == [licence], text
 
 
 def test_licence_notices_wrapped_anywhere():
-    notices = {"All rights reserved.": "All-rights-reserved", "Available under Creative Commons BY 4.0.": "CC-by-4.0", "Released under the CC BY 4.0.": "CC-by-4.0",
+    notices = {"All rights reserved.": "LicenseRef-All-Rights-Reserved", "Available under Creative Commons BY 4.0.": "CC-BY-4.0", "Released under the CC BY 4.0.": "CC-BY-4.0",
                "This is free and unencumbered software released into the public domain.": "Unlicense"}
     for notice, licence in notices.items():
         for first, gap in (("", "  "), ("", "\n"), ("", "\r\n"), ("/* ", "\n * "), ("# ", "\n# "), ("// ", "\n// "), ("", "\t")):
@@ -219,4 +244,4 @@ def test_licence_notices_wrapped_anywhere():
                 words = notice.split()
                 text = first + "Photos by the author. " + " ".join(words[:i]) + gap + " ".join(words[i:])
                 assert [name for name, _, _ in licences.licences(text)] == [licence], text
-    assert [name for name, _, _ in licences.licences("int x; /* All rights\n * reserved. */")] == ["All-rights-reserved"]
+    assert [name for name, _, _ in licences.licences("int x; /* All rights\n * reserved. */")] == ["LicenseRef-All-Rights-Reserved"]
