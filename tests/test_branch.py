@@ -80,3 +80,15 @@ def test_long_quoted_fields_and_line_ends(spark):
     line = spark.createDataFrame([(f'x,"{long}",y\r\r',)], "line string")
     fields, ended = line.select(csv_fields(F.rtrim("line")), strip_line_end(F.col("line"))).first()
     assert fields[:2] == ["x", 'a,"' * 25_000] and ended.endswith("y\r") and not ended.endswith("\r\r")
+
+
+def test_odd_headers(spark):
+    # Made-up headers as spreadsheets write them: two empty names, a repeated name, no amount column.
+    line = "BT1,ACC1,CUST1,WITHDRAWAL,5,2026-03-02T10:00:00,Pune"
+    texts = {"empty.csv": (HEADER7 + ",,", line + ",,"), "twice.csv": (HEADER7 + ",location", line + ",Delhi"),
+             "none.csv": (HEADER7.replace("amount", "sum"), line)}
+    lines = spark.createDataFrame([(name, i, x) for name, text in texts.items() for i, x in enumerate(text, 1)], BRANCH_LINES_SCHEMA)
+    files = spark.createDataFrame([(name, "\n".join(text) + "\n") for name, text in texts.items()], "file_name string, content string")
+    for valid in (branch_transactions(lines), valid_from_parsed(parsed_file_lines(files))):
+        assert sorted((r["sourceFile"], r["amount"], r["location"]) for r in valid.collect()) == [("empty.csv", 5.0, "Pune"), ("twice.csv", 5.0, "Pune")]
+    assert [(r["sourceFile"], r["problem"]) for r in branch_rejects(lines).collect()] == [("none.csv", "bad_amount")]

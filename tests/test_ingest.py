@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from ledgerwatch.operators import ingest, quality
-from ledgerwatch.functions.timestamps import parse_event_time
+from ledgerwatch.functions.timestamps import parse_event_time, parse_instant
+from ledgerwatch.sources.alert_store import typed_alerts
+from ledgerwatch.sources.branch_files import AMOUNT_PATTERN
 
 from .helpers import topic_rows, txn
 
@@ -101,3 +103,16 @@ def test_decode_round_trip(spark):
     rows = topic_rows(spark, cases)
     decoded = ingest.decode_payload(rows).select(F.col("json").cast("binary").alias("b")).collect()
     assert [r["b"] for r in decoded] == [r["payload"] for r in rows.collect()]
+
+
+def test_a_trailing_newline_is_no_part_of_a_value(spark):
+    texts = ["2026-03-02T10:00:00", "2026-03-02T10:00:00Z", "12", "1.5"]
+    rows = spark.createDataFrame([(x + end,) for x in texts for end in ("", "\n")], "x string")
+    x = F.col("x")
+    found = [tuple(v is not None for v in r) for r in rows.select(
+        parse_event_time(x), parse_instant(x), F.when(x.rlike(AMOUNT_PATTERN), x)).collect()]
+    assert found == [(True, False, False), (False,) * 3, (True, True, False), (False,) * 3, (False, False, True), (False,) * 3, (False, False, True), (False,) * 3]
+    cells = typed_alerts(spark.createDataFrame(
+        [("k", "transaction", "amount", "1.5\n", None), ("k", "fraud", "batchId", "3\n", None), ("k", "fraud", "reason", "R", None)],
+        "row_key string, family string, qualifier string, cell_value string, cell_ts timestamp")).first()
+    assert (cells["amount"], cells["batchId"]) == (None, None)

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from ledgerwatch.config import RuleConfig
 from ledgerwatch.plans.alerts import alerts_from_transactions
 from ledgerwatch.operators import ingest
-from ledgerwatch.streaming import jobs, reports, sinks, sources
+from ledgerwatch.sources.alert_table import read_alert_table, write_alert_batch
+from ledgerwatch.streaming import jobs, progress, repair, reports, sinks, sources
 
-from .helpers import txn
+from .helpers import topic_rows, txn
 from .test_rules import demo_payloads
 
 SCHEMA = pa.schema([
@@ -168,15 +169,16 @@ def test_resume_matches_uninterrupted_run(spark, scratch):
     assert a == b
 
 
-def test_feed_skips_batches_without_valid_rows(spark, scratch):
+def test_feed_passes_batches_without_valid_rows(spark, scratch, capsys):
     land = os.path.join(scratch, "landing")
-    good = [txn("F1", "A1", 10, "2026-03-02T10:00:00"), txn("F2", "A2", 20, "2026-03-02T10:01:00", ttype="DEPOSIT")]
+    good = [txn("F1", "A1", 10, "2026-03-02T10:00:00", location="Nellūru " + "x" * 40), txn("F2", "A2", 20, "2026-03-02T10:01:00", ttype="DEPOSIT")]
     # Made-up broken payloads: the middle batch has no valid record at all.
     write_batches(land, [good[:1], ["not json", "{}"], good[1:]])
     raw = sources.read_landing_stream(spark, land)
     feed = os.path.join(scratch, "feed")
-    q = jobs.start_feed(raw, feed, os.path.join(scratch, "ck"), show=False, available_now=True)
+    q = jobs.start_feed(raw, feed, os.path.join(scratch, "ck"), available_now=True)
     q.awaitTermination()
+    assert "Nellūru " + "x" * 40 in capsys.readouterr().out  # printed untruncated
     rows = spark.read.parquet(feed).orderBy("transactionId").collect()
     assert [(r["transactionId"], r["batchId"]) for r in rows] == [("F1", 0), ("F2", 2)]
 
@@ -196,15 +198,69 @@ def test_rocksdb_state_store_gives_the_same_history(spark, scratch):
     assert outs[0] == outs[1] and len(outs[0]) == 6
 
 
-def test_console_feed_prints(spark, scratch, capfd):
+def test_console_feed_runs(spark, scratch):
     land = os.path.join(scratch, "landing")
-    # One made-up transaction with a long location, printed untruncated.
-    write_batches(land, [[txn("C1", "A1", 10, "2026-03-02T10:00:00", location="Nellūru " + "x" * 40)]])
+    write_batches(land, [[txn("C1", "A1", 10, "2026-03-02T10:00:00")]])
     q = jobs.start_console_feed(sources.read_landing_stream(spark, land), os.path.join(scratch, "ck"), available_now=True)
     q.awaitTermination()
     assert q.exception() is None
 
 
+def test_late_alerts_are_repaired_once(spark, scratch):
+    land = os.path.join(scratch, "landing")
+    write_batches(land, late_batches())
+    raw = sources.read_landing_stream(spark, land)
+    table, log, ck = (os.path.join(scratch, n) for n in ("table", "log", "ck"))
+    low = RuleConfig(withdrawal_count_threshold=2, city_count_threshold=0, failed_pin_threshold=0)
+    jobs.await_all(jobs.start_rules(raw, table, log, ck, rules=low, available_now=True))
+    valid, before = ingest.valid_transactions(spark.read.parquet(land)), read_alert_table(spark, table).collect()
+    # The last withdrawal of account a came too late for the stream, which held three.
+    fixed = repair.repair_late_alerts(valid, table, rules=low).collect()
+    assert [(r["reason"], r["accountId"], r["windowStart"].minute, r["streamCount"], r["count"], r["totalAmount"], r["cities"]) for r in fixed] == [
+        ("MULTIPLE_WITHDRAWALS", "a", 0, 3, 4, 40.0, None)]
+    after = read_alert_table(spark, table).collect()
+    new = [r for r in after if r not in before]
+    assert len(after) == len(before) + 1 and new[0]["withdrawalCount"] == 4 and new[0]["batchId"] > max(r["batchId"] for r in before)
+    assert repair.repair_late_alerts(valid, table, rules=low).isEmpty()
+    assert sorted(read_alert_table(spark, table).collect(), key=str) == sorted(after, key=str)
+
+
+def test_repair_adds_alerts_the_stream_missed(spark, scratch):
+    valid = ingest.valid_transactions(topic_rows(spark, demo_payloads()))
+    table = os.path.join(scratch, "table")
+    write_alert_batch(alerts_from_transactions(valid).where("reason = 'HIGH_VALUE_WITHDRAWAL'"), table)
+    fixed = repair.repair_late_alerts(valid, table).collect()
+    assert sorted({r["reason"] for r in fixed}) == ["MULTIPLE_CITIES", "MULTIPLE_WITHDRAWALS", "REPEATED_FAILED_PIN"]
+    assert all(r["streamCount"] is None for r in fixed)
+
+
+def test_large_batches_of_alerts_are_written_by_tasks(spark, scratch, monkeypatch):
+    land = os.path.join(scratch, "landing")
+    write_batches(land, _high_value_batches())
+    raw, tables = sources.read_landing_stream(spark, land, files_per_trigger=3), []
+    for small in (10_000, 2):
+        monkeypatch.setattr(sinks, "SMALL_BATCH", small)
+        table = os.path.join(scratch, str(small))
+        jobs.await_all([jobs.start_high_value(raw, table, table + "-log", table + "-ck", available_now=True)])
+        log = sorted((r["batchSegment"], r["alerts"]) for r in reports.batch_counts(spark, table + "-log").collect())
+        tables.append((log, sorted(map(tuple, reports.read_stream_alerts(spark, table).drop("detectedAt").collect()), key=str)))
+    assert tables[0] == tables[1] and len(tables[0][1]) == 7
+
+
+def test_monitor_ends_with_its_first_query_and_reports_its_speed(spark, scratch):
+    land = os.path.join(scratch, "landing")
+    write_batches(land, late_batches())
+    raw = sources.read_landing_stream(spark, land)
+    table, log, feed, ck = (os.path.join(scratch, n) for n in ("table", "log", "feed", "ck"))
+    ended = jobs.start_feed(raw, feed + "-first", ck + "-first", available_now=True)
+    ended.awaitTermination()
+    queries = jobs.start_monitor(raw, table, log, feed, ck, interval="1 second")
+    jobs.await_all([*queries, ended], stop_on_first=True)
+    assert len(queries) == 5 and not any(q.isActive for q in queries)
+    row = progress.throughput(spark, {"FEED": ended}).first()
+    assert (row["query"], row["batches"], row["records"]) == ("FEED", 7, 7) and row["seconds"] > 0 and row["batchesPerSecond"] > 0
+
+
 def test_progress_log_reports_rows_dropped_by_watermark(spark, scratch):
     from ledgerwatch.streaming.progress import BatchProgressLog
 
