@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import filters, investigation
+from ..operators import filters, history, investigation
 from ..session import materialized, new_work_dir
 from . import tables
 from .alerts import alerts, alerts_from_transactions
@@ -47,3 +47,8 @@ def daily_city_sketches(spark: SparkSession, data_dir: str, sketch_root: str | N
     root = sketch_root or new_work_dir(spark, "city-sketches")
     investigation.window_city_sketches(filters.withdrawals(tables.valid(spark, data_dir))).write.mode("overwrite").parquet(root)
     return investigation.daily_cities(spark.read.parquet(root))
+
+
+def high_value_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each high-value withdrawal against what its account had withdrawn before: regular customers or unusual cases."""
+    return history.high_value_history(_withdrawals(spark, data_dir))

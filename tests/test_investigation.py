@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from ledgerwatch.operators import investigation
+from ledgerwatch.operators import history, investigation
 from ledgerwatch.operators.ingest import valid_transactions
 from ledgerwatch.plans import alerts, investigations, store, tables, transactions
 
@@ -183,3 +183,37 @@ def test_rebuilt_topic(spark, scratch):
     topic_rows(spark, [None]).write.parquet(os.path.join(empty, tables.TOPIC_TABLE))
     with pytest.raises(ValueError):
         transactions.ordered_topic_rebuild(spark, empty, folder=target)
+
+
+def expected_history(rows):
+    def as_large(a, b):
+        return a != a or a >= b  # NaN is above every amount and equal to itself
+
+    out = []
+    for r in rows:
+        if large(r["amount"]):
+            before = [h for h in rows if h["accountId"] == r["accountId"] and h["eventTime"] < r["eventTime"] and h["pinStatus"].upper() == "SUCCESS"]
+            out.append((r["kafka_partition"], r["kafka_offset"], len(before), sum(as_large(h["amount"], r["amount"]) for h in before),
+                        sum(h["location"] == r["location"] for h in before), max((h["eventTime"] for h in before), default=None)))
+    return sorted(out, key=str)
+
+
+HISTORY = ("kafka_partition", "kafka_offset", "earlierWithdrawals", "earlierAsLarge", "earlierSameLocation", "previousTime")
+
+
+def test_history_of_high_value_withdrawals(spark, folder, withdrawals):
+    found = investigations.high_value_account_history(spark, folder).select(*HISTORY).collect()
+    assert len(found) > 50 and sorted(map(tuple, found), key=str) == expected_history(withdrawals)
+
+
+def test_history_of_a_busy_account(spark):
+    # Made-up transactions: equal times and amounts, infinite and missing numbers, failures, and a second account.
+    start = dt.datetime(2026, 3, 2, 10)
+    amounts = [60_000.0, 75_000.5, "NaN", 60_000.0, "Infinity", 100.0, 51_000.0, 90_000.0, 60_000.0, 50_000.0, 50_000.01]
+    payloads = [txn(f"T{i}", "BUSY" if i % 9 else "OTHER", amounts[i * 7 % 11], (start + dt.timedelta(seconds=i * 37 % 900 // 2)).isoformat(),
+                    location=("Pune", "pune", "Agra")[i % 3], pin=("Success", "FAILED", "SUCCESS", "SUCCESS ")[i % 4]) for i in range(400)]
+    valid = valid_transactions(topic_rows(spark, payloads), keep=investigation.RECORD)
+    valid = valid.unionByName(valid.where("kafka_offset < 20"))
+    found = history.high_value_history(valid).select(*HISTORY).collect()
+    assert sorted(map(tuple, found), key=str) == expected_history(valid.collect())
+    assert history.high_value_history(valid.where("amount < 1000")).count() == 0
