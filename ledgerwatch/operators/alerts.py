@@ -71,13 +71,14 @@ def windowed_columns(reason: str, batch_id: Column, detected_at: Column) -> list
     })
 
 
-def fused_alerts(grouped: DataFrame, batch_id: Column, detected_at: Column, rules_cfg) -> DataFrame:
+def fused_alerts(grouped: DataFrame, batch_id: Column, detected_at: Column, rules_cfg, keep: tuple[str, ...] = ()) -> DataFrame:
     """Alert rows from the combined aggregate of the four rules.
 
     Input columns: accountId, window, hvKey (null for the windowed group),
     withdrawalCount, totalAmount, cities, failedPinAttempts and hvRows (the
     distinct high-value rows sharing hvKey).  A windowed group gives one row
-    per rule it trips; a high-value group gives one row.
+    per rule it trips; a high-value group gives one row.  ``keep`` names further
+    columns to carry along.
     """
     is_window_group = F.col("hvKey").isNull()
     city_count = F.size("cities").cast("bigint")
@@ -93,6 +94,7 @@ def fused_alerts(grouped: DataFrame, batch_id: Column, detected_at: Column, rule
         F.col("window.start").alias("windowStart"),
         F.array_max("hvRows").alias("hv"),
         F.explode(reasons).alias("reason"),
+        *keep,
     )
     hv = F.col("reason") == HIGH_VALUE
     time_text = F.when(hv, F.col("hv.timestamp")).otherwise(window_key_text(F.col("windowStart")))
@@ -126,7 +128,7 @@ def fused_alerts(grouped: DataFrame, batch_id: Column, detected_at: Column, rule
             "cities": only(MULTIPLE_CITIES, "cities"),
             "failedPinAttempts": only(REPEATED_FAILED_PIN, "failedPinAttempts"),
         }
-    ))
+    ), *keep)
 
 
 def one_per_row_key(extra: tuple[str, ...] = ()) -> tuple[list[Column], list[Column]]:

@@ -27,33 +27,38 @@ DEFAULT_LOOKUP_START = "ACC90000000001_MULTIPLE_WITHDRAWALS_"
 DEFAULT_RANGE_START = "ACC90000000001_MULTIPLE_CITIES_"
 
 
-def alerts_from_transactions(valid: DataFrame, batch_id: int = 0, detected_at: _dt.datetime | None = None,
-                             rules_cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
-    """All four rules over validated transactions as keyed alert rows, one per rowKey.
+def rule_groups(valid: DataFrame, batch_id: int = 0, rules_cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """One aggregate that serves all four rules, so the input is read and parsed once
+    and only partial aggregates cross the shuffle.
 
-    One aggregate serves all four rules, so the input is read and parsed once
-    and only partial aggregates cross the shuffle: every withdrawal counts
-    towards its (account, window) group, and a high-value withdrawal is also
-    emitted into a group of its own keyed by its alert row key, where copies
-    sharing the key collapse.  Each group row then turns into its alerts
-    through one generator, so the aggregate is computed once.
+    Every withdrawal counts towards its (account, window) group, and a
+    high-value withdrawal is also emitted into a group of its own keyed by its
+    alert row key, where copies sharing the key collapse.
     """
-    bid = F.lit(batch_id).cast("bigint")
-    det = shape.detected_at_literal(detected_at)
-    hv_key = shape.high_value_row_key(bid)
+    hv_key = shape.high_value_row_key(F.lit(batch_id).cast("bigint"))
     is_hv = filters.above("amount", rules_cfg.high_value_threshold)
     wd = filters.withdrawals(valid).withColumn("window", tumbling("eventTime", rules_cfg.window_duration))
     keyed = wd.withColumn(
         "hvKey", F.explode(F.when(is_hv, F.array(F.lit(None).cast("string"), hv_key)).otherwise(F.array(F.lit(None).cast("string"))))
     )
     hv_fields = F.struct(*[F.col(c) for c in VALID_TXN_COLUMNS])
-    grouped = keyed.groupBy("accountId", "window", "hvKey").agg(
+    return keyed.groupBy("accountId", "window", "hvKey").agg(
         *rules.count_and_total(),
         rules.sorted_city_set().alias("cities"),
         F.count_if(filters.is_failed_pin()).alias("failedPinAttempts"),
         F.collect_set(F.when(F.col("hvKey").isNotNull(), hv_fields)).alias("hvRows"),
     )
-    return shape.fused_alerts(grouped, bid, det, rules_cfg)
+
+
+def alerts_from_transactions(valid: DataFrame, batch_id: int = 0, detected_at: _dt.datetime | None = None,
+                             rules_cfg: RuleConfig = DEFAULT_RULES) -> DataFrame:
+    """All four rules over validated transactions as keyed alert rows, one per rowKey.
+
+    Each group of the combined aggregate turns into its alerts through one
+    generator, so the aggregate is computed once.
+    """
+    return shape.fused_alerts(rule_groups(valid, batch_id, rules_cfg), F.lit(batch_id).cast("bigint"),
+                              shape.detected_at_literal(detected_at), rules_cfg)
 
 
 def alerts(spark: SparkSession, data_dir: str, detected_at: _dt.datetime | None = None) -> DataFrame:
