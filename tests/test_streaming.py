@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerwatch.config import RuleConfig
 from ledgerwatch.plans.alerts import alerts_from_transactions
-from ledgerwatch.operators import ingest
+from ledgerwatch.operators import ingest, rules
 from ledgerwatch.sources.alert_table import read_alert_table, write_alert_batch
-from ledgerwatch.streaming import jobs, progress, repair, reports, sinks, sources
+from ledgerwatch.streaming import jobs, open_windows, progress, repair, reports, sinks, sources
 
 from .helpers import topic_rows, txn
 from .test_rules import demo_payloads
@@ -282,3 +282,23 @@ def test_progress_log_reports_rows_dropped_by_watermark(spark, scratch):
     assert [r[2] for r in mine] == list(range(7))
     assert mine[6][4] == 1 and sum(r[4] for r in mine[:6]) == 0
     assert mine[1][3].startswith("2026-03-02T09:58:00")
+
+
+def test_open_windows_equal_the_batch_counts(spark, scratch):
+    # Made-up withdrawals: closed windows, one that the watermark has just passed, and open ones with 1 to 5 withdrawals.
+    rows = [("a", "10:00:00", "Pune"), ("a", "10:01:00", "Agra"), ("b", "10:09:59", "Pune")]
+    rows += [("a", f"10:12:0{i}", f"City {i % 4}") for i in range(5)] + [("b", "10:12:30", "Pune"), ("b", "10:12:00", "Pune"), ("c", "10:10:00", "")]
+    payloads = [txn(f"T{i}", acc, 10, f"2026-03-02T{t}", location=city, pin="failed" if i % 2 else "SUCCESS") for i, (acc, t, city) in enumerate(rows)]
+    land = os.path.join(scratch, "landing")
+    write_batches(land, [payloads[:3], payloads[3:6], payloads[6:]])
+    valid, raw = ingest.valid_transactions(spark.read.parquet(land)), sources.read_landing_stream(spark, land)
+    batch = {"MULTIPLE_WITHDRAWALS": rules.window_withdrawal_stats(valid).withColumn("n", F.col("withdrawalCount")),
+             "MULTIPLE_CITIES": rules.window_city_sets(valid).withColumn("n", F.col("cityCount")),
+             "REPEATED_FAILED_PIN": rules.window_failed_pin_counts(valid).withColumn("n", F.col("failedPinAttempts"))}
+    for reason, counts in batch.items():
+        checkpoint = os.path.join(scratch, reason)
+        jobs.await_all([jobs.start_windowed(raw, reason, os.path.join(scratch, "table"), os.path.join(scratch, "log"), checkpoint, available_now=True)])
+        found = sorted(map(tuple, open_windows.open_windows(spark, checkpoint, reason).collect()))
+        still_open = counts.where("windowEnd > timestamp'2026-03-02 10:10:30'").collect()
+        assert found == sorted((reason, r["accountId"], r["windowStart"], r["windowEnd"], r["n"], max(0, 4 - r["n"])) for r in still_open)
+        assert len(found) >= 2
