@@ -94,15 +94,17 @@ class AlertSink:
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             detected_at = self.clock()
-            rows = self.shape(batch, batch_id, detected_at).drop("reason", "batchId")
-            target = f"{self.table_root}/reason={self.reason}/batchId={batch_id}"
-            # Most batches raise a few alerts, which one job can fetch and count.
-            few = rows.limit(SMALL_BATCH + 1).toArrow()
+            # Most batches raise no alert or a few, which one job can fetch; only what was raised is shaped.
+            few = batch.limit(SMALL_BATCH + 1).toArrow()
             if not few.num_rows:
                 return
-            if few.num_rows <= SMALL_BATCH:
-                emitted, segment = pc.sum(few["copies"]).as_py(), pc.max(few["batchSegment"]).as_py()
-                write_small_file(batch.sparkSession, f"{target}/alerts.parquet", few.drop_columns("copies").sort_by("rowKey"))
+            small = few.num_rows <= SMALL_BATCH
+            raised = batch.sparkSession.createDataFrame(few, batch.schema) if small else batch
+            rows = self.shape(raised, batch_id, detected_at).drop("reason", "batchId")
+            target = f"{self.table_root}/reason={self.reason}/batchId={batch_id}"
+            if small:
+                emitted, segment = few.num_rows, pc.max(few["batchSegment"]).as_py()
+                write_small_file(batch.sparkSession, f"{target}/alerts.parquet", rows.drop("copies").toArrow().sort_by("rowKey"))
             else:
                 emitted, segment = batch.agg(F.count(F.lit(1)), F.max("batchSegment")).first()
                 out = rows.drop("copies").repartitionByRange(-(-emitted // ROWS_PER_FILE), "rowKey").sortWithinPartitions("rowKey")
