@@ -1,7 +1,8 @@
 """Micro-batch sinks for alerts: skip empty batches, log the count, upsert by row key.
 
-A sink is a callable ``(batch_df, batch_id)`` for ``foreachBatch``.  It
-persists the batch once, writes it and always unpersists.  Alert rows carry
+A sink is a callable ``(batch_df, batch_id)`` for ``foreachBatch``.  A batch
+with few alerts is read by one job; only a large one is persisted, written and
+unpersisted.  Alert rows carry
 the batch id in their row key and are written to the alert table's
 ``reason=<REASON>/batchId=<n>`` folder, replacing whatever that folder held, so
 re-running a batch after a crash before commit replaces exactly its own rows.
@@ -91,26 +92,33 @@ class AlertSink:
         self.clock = clock or (lambda: _dt.datetime.now(_dt.timezone.utc))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        detected_at = self.clock()
+        # Most batches raise no alert or a few, which one job can fetch; only what was raised is shaped.
+        few = batch.limit(SMALL_BATCH + 1).toArrow()
+        if few.num_rows > SMALL_BATCH:
+            emitted, segment = self._write_large(batch, batch_id, detected_at)
+        elif few.num_rows:
+            emitted, segment = few.num_rows, pc.max(few["batchSegment"]).as_py()
+            rows = self._rows(batch.sparkSession.createDataFrame(few, batch.schema), batch_id, detected_at)
+            write_small_file(batch.sparkSession, f"{self._target(batch_id)}/alerts.parquet", rows.toArrow().sort_by("rowKey"))
+        else:
+            return
+        write_log_entry(batch.sparkSession, self.log_root, self.reason, int(batch_id), segment, int(emitted), detected_at)
+        log.info("%s batch %s: %d alerts", self.reason, batch_id, emitted)
+
+    def _target(self, batch_id: int) -> str:
+        return f"{self.table_root}/reason={self.reason}/batchId={batch_id}"
+
+    def _rows(self, raised: DataFrame, batch_id: int, detected_at: _dt.datetime) -> DataFrame:
+        return self.shape(raised, batch_id, detected_at).drop("reason", "batchId", "copies")
+
+    def _write_large(self, batch: DataFrame, batch_id: int, detected_at: _dt.datetime) -> tuple[int, str]:
+        """Write many alerts as a job, from a kept copy, since counting and writing each read the batch."""
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            detected_at = self.clock()
-            # Most batches raise no alert or a few, which one job can fetch; only what was raised is shaped.
-            few = batch.limit(SMALL_BATCH + 1).toArrow()
-            if not few.num_rows:
-                return
-            small = few.num_rows <= SMALL_BATCH
-            raised = batch.sparkSession.createDataFrame(few, batch.schema) if small else batch
-            rows = self.shape(raised, batch_id, detected_at).drop("reason", "batchId")
-            target = f"{self.table_root}/reason={self.reason}/batchId={batch_id}"
-            if small:
-                emitted, segment = few.num_rows, pc.max(few["batchSegment"]).as_py()
-                write_small_file(batch.sparkSession, f"{target}/alerts.parquet", rows.drop("copies").toArrow().sort_by("rowKey"))
-            else:
-                emitted, segment = batch.agg(F.count(F.lit(1)), F.max("batchSegment")).first()
-                out = rows.drop("copies").repartitionByRange(-(-emitted // ROWS_PER_FILE), "rowKey").sortWithinPartitions("rowKey")
-                out.write.mode("overwrite").parquet(target)
-            write_log_entry(batch.sparkSession, self.log_root, self.reason, int(batch_id), segment,
-                            int(emitted), detected_at)
-            log.info("%s batch %s: %d alerts", self.reason, batch_id, emitted)
+            emitted, segment = batch.agg(F.count(F.lit(1)), F.max("batchSegment")).first()
+            rows = self._rows(batch, batch_id, detected_at).repartitionByRange(-(-emitted // ROWS_PER_FILE), "rowKey")
+            rows.sortWithinPartitions("rowKey").write.mode("overwrite").parquet(self._target(batch_id))
+            return emitted, segment
         finally:
             batch.unpersist()
